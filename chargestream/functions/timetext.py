@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +47,8 @@ def first_token(text: Column | str) -> Column:
 
 def text_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text as a date, NULL when it is not a valid date in that form."""
-    return F.try_to_date(_col(text), "yyyy-MM-dd")
+    text = _col(text)
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:
