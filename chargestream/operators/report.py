@@ -24,7 +24,7 @@ def wide_report(active: DataFrame, reg: DataFrame, charge: DataFrame, always_def
     """One row per activity row that has a registration.
 
     ``always_default=True`` writes ``-1`` into c_charge, c_optime and
-    c_deviceid whatever is stored (the established report contract);
+    c_deviceid whatever is stored, as the report table has always held;
     ``False`` takes the stored value and defaults only a missing one.
     """
     l_ = active.select(
