@@ -265,3 +265,50 @@ def running_totals(rows):
 
 def user_part(row1: str) -> str:
     return row1.rsplit(".", 1)[0] if "." in row1 else row1
+
+
+def typed_events(rows, marker="Logtbl", opers=None, require_time=True):
+    out = []
+    for r in distinct(rows):
+        v = r["value"]
+        if v is None or (marker is not None and marker not in v):
+            continue
+        o = parse(v)
+        if o is None or any(o.get(k) is None for k in ("gid", "sid", "usid")):
+            continue
+        if require_time and event_time(o.get("optime")) is None:
+            continue
+        if opers is not None and o.get("oper") not in opers:
+            continue
+        rec = dict(r)
+        rec.update({k: o.get(k) for k in ("oper", "gid", "sid", "usid", "optime", "level", "channelid", "account", "ip", "act", "deviceId")})
+        rec["charge"] = strict_int(o.get("charge"))
+        rec["user"] = f"{o['gid']}_{o['sid']}_{o['usid']}"
+        out.append(rec)
+    return out
+
+
+def reg_summary(rows):
+    groups = {}
+    for r in typed_events(rows, opers=("reg",)):
+        groups.setdefault(r["user"], []).append(r)
+    out = {}
+    for user, rs in groups.items():
+        latest = max(rs, key=_latest_key)
+        out[f"{masked_hash(user)}|{user}"] = dict(
+            maxregtime=max(x["optime"] for x in rs), optime=min(x["optime"] for x in rs),
+            channelid=latest["channelid"], deviceId=latest["deviceId"], account=latest["account"], ip=latest["ip"])
+    return out
+
+
+def activity_daily(rows):
+    groups = {}
+    for r in typed_events(rows, opers=("log",)):
+        groups.setdefault((r["user"], r["optime"][:10]), []).append(r)
+    out = {}
+    for (user, day), rs in groups.items():
+        latest = max(rs, key=_latest_key)
+        out[f"{masked_hash(user)}|{user}.{day}"] = dict(
+            level=latest["level"], channelid=latest["channelid"], deviceId=latest["deviceId"],
+            account=latest["account"], optime=latest["optime"], n_events=len(rs))
+    return out
