@@ -7,27 +7,39 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 class ChangeLog:
-    """Rows changed by each micro-batch under ``<path>/batch_id=N``."""
+    """Rows changed by each micro-batch under ``<path>/batch_id=N``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    With ``part`` (a string column name) and ``part_of`` (a function of the
+    row giving it), each batch folder is further split by that column, so
+    readers that know which values they need read only those folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: str | None = None, part_of=None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.part = part
+        self.part_of = part_of
 
     @property
     def full_schema(self) -> StructType:
-        return StructType(list(self.schema.fields) + [StructField("batch_id", LongType())])
+        extra = [StructField(self.part, StringType())] if self.part else []
+        return StructType(list(self.schema.fields) + [StructField("batch_id", LongType())] + extra)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id``'s folder with ``rows`` (idempotent on replay)."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        df = rows.select(*self.schema.fieldNames())
+        writer = df.write.mode("overwrite")
+        if self.part:
+            writer = df.withColumn(self.part, self.part_of(df)).write.mode("overwrite").partitionBy(self.part)
+        writer.parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self, after: int | None = None, before: int | None = None) -> DataFrame:
-        """Log rows with ``after < batch_id < before`` (folders pruned by the filter)."""
+    def read(self, after: int | None = None, before: int | None = None, parts: list[str] | None = None) -> DataFrame:
+        """Log rows with ``after < batch_id < before`` and, when given, ``part`` in ``parts`` (folders pruned)."""
         try:
             df = self.spark.read.schema(self.full_schema).parquet(self.path)
         except AnalysisException:
@@ -36,12 +48,17 @@ class ChangeLog:
             df = df.where(F.col("batch_id") > after)
         if before is not None:
             df = df.where(F.col("batch_id") < before)
+        if parts is not None and self.part:
+            df = df.where(F.col(self.part).isin(parts))
         return df
 
     def latest(self, keys: Sequence[str], after: int | None = None, before: int | None = None) -> DataFrame:
         """Latest logged row per key."""
         values = [c for c in self.schema.fieldNames() if c not in keys]
-        g = self.read(after, before).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r"))
+        df = self.read(after, before)
+        if self.part:
+            df = df.drop(self.part)
+        g = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r"))
         return g.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
 
 

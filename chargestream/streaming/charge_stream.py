@@ -61,35 +61,55 @@ def _typed(stored: DataFrame) -> DataFrame:
     )
 
 
+def row_day(df: DataFrame):
+    """Day part of the row key (text after its last '.'), the storage partition of the table."""
+    return F.substring_index(df["ROW1"], ".", -1)
+
+
+STORED_SCHEMA = StructType(list(TABLE_SCHEMA.fields) + [StructField("day", StringType())])
+
+
 class ChargeTable:
-    """The stored daily charge table kept by the stream: snapshots plus a keyed change log."""
+    """The stored daily charge table kept by the stream: snapshots plus a keyed change log.
+
+    Snapshots and log folders are partitioned by the day in the row key, so a
+    micro-batch reads only the days it touches (usually today plus a few late
+    days), not the whole history.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshots = VersionedTable(spark, f"{self.root}/snapshot")
-        self.log = ChangeLog(spark, f"{self.root}/log", TABLE_SCHEMA)
+        self.log = ChangeLog(spark, f"{self.root}/log", TABLE_SCHEMA, part="day", part_of=row_day)
         self.dead_letter = ChangeLog(spark, f"{self.root}/dead_letter", DEAD_LETTER_SCHEMA)
 
+    def _publish_snapshot(self, rows: DataFrame, version: int) -> None:
+        self.snapshots.publish(rows.withColumn("day", row_day(rows)), version, partition_by=["day"])
+
+    def _read_snapshot(self, version: int, days: list[str] | None) -> DataFrame:
+        df = self.spark.read.schema(STORED_SCHEMA).parquet(self.snapshots.data_path(version))
+        return df.where(F.col("day").isin(days)) if days is not None else df
+
     def ensure(self, initial: DataFrame | None) -> bool:
         """Create the table from ``initial`` (or empty) when absent; True when created."""
         if self.snapshots.exists():
             return False
         base = _typed(initial) if initial is not None else self.spark.createDataFrame([], TABLE_SCHEMA)
-        self.snapshots.publish(base, INITIAL)
+        self._publish_snapshot(base, INITIAL)
         return True
 
     def _committed_snapshots(self) -> list[int]:
         commits = self.spark.read.parquet(self.snapshots.commits_path)
         return sorted(r[0] for r in commits.select("version").distinct().collect())
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """The table as of just before batch ``before`` (all batches when None)."""
+    def current(self, before: int | None = None, days: list[str] | None = None) -> DataFrame:
+        """The table as of just before batch ``before`` (all batches when None), optionally only some days."""
         versions = self._committed_snapshots()
         usable = [v for v in versions if before is None or v < before]
         snap = max(usable)
-        base = self.snapshots.read(snap).withColumn("_v", F.lit(snap).cast("long"))
-        log = self.log.read(after=snap, before=before).withColumnRenamed("batch_id", "_v")
+        base = self._read_snapshot(snap, days).drop("day").withColumn("_v", F.lit(snap).cast("long"))
+        log = self.log.read(after=snap, before=before, parts=days).drop("day").withColumnRenamed("batch_id", "_v")
         both = base.unionByName(log)
         values = [c for c in TABLE_SCHEMA.fieldNames() if c != "ROW1"]
         g = both.groupBy("ROW1").agg(F.max_by(F.struct(*values), F.col("_v")).alias("r"))
@@ -100,7 +120,9 @@ class ChargeTable:
         valid = rec.charge_records(records, dedup=False)
         totals = ch.daily_totals(valid).cache()
         touched = totals.select("ROW1")
-        prior = self.current(before=batch_id).join(touched, "ROW1", "left_semi")
+        # The batch's distinct days: a handful of values, used to prune stored folders.
+        days = [r[0] for r in totals.select(row_day(totals).alias("d")).distinct().collect()]
+        prior = self.current(before=batch_id, days=days).join(touched, "ROW1", "left_semi")
         merged = merge_charge_totals(prior, totals).join(touched, "ROW1", "left_semi")
         self.log.write(merged, batch_id)
         dead = rec.dead_letters(records).select(
@@ -109,7 +131,7 @@ class ChargeTable:
         self.dead_letter.write(dead, batch_id)
         totals.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
-            self.snapshots.publish(self.current(before=batch_id + 1), batch_id)
+            self._publish_snapshot(self.current(before=batch_id + 1), batch_id)
 
 
 def start_charge_stream(
