@@ -60,8 +60,16 @@ def marked(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
 
 
 def with_object(lines: DataFrame, name: str = "obj") -> DataFrame:
-    """Add the parsed message map (NULL when the value is not a JSON object)."""
-    return lines.withColumn(name, parse_object("value"))
+    """Add the parsed message map (NULL when the value is not a JSON object), parsed once per row.
+
+    A plain ``withColumn`` followed by filters on the map lets Catalyst push
+    the filters below the projection by inlining the parse into them, so
+    each kept message would be parsed in the filter and again in the
+    projection.  Filters on a generator's output are not inlined, so the
+    parse is produced by exploding a one-element array: exactly one output
+    row per input row (also when the parse is NULL), parsed exactly once.
+    """
+    return lines.select("*", F.explode(F.array(parse_object("value"))).alias(name))
 
 
 def routed(lines: DataFrame, routes: Iterable[str] = DEFAULT_ROUTES) -> DataFrame:
@@ -89,8 +97,8 @@ def charge_reason(obj: Column) -> Column:
 def dead_letters(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Marked records the charge job refuses, with the first reason that applies."""
     out = (
-        marked(lines, marker)
-        .select("topic", "partition", "offset", "value", charge_reason(parse_object("value")).alias("reason"))
+        with_object(marked(lines, marker).select("topic", "partition", "offset", "value"))
+        .select("topic", "partition", "offset", "value", charge_reason(F.col("obj")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
     return distinct_records(out).select("partition", "offset", "value", "reason")

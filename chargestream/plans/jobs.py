@@ -145,10 +145,9 @@ def activity_store_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refused_lines(lines: DataFrame, oper: str) -> DataFrame:
     """Marked lines with ``oper`` exactly ``oper`` that miss keys or a valid time, with the reason."""
-    from chargestream.functions import field, is_event_time, parse_object
+    from chargestream.functions import field, is_event_time
 
-    obj = parse_object("value")
-    df = rec.marked(lines).select("topic", "partition", "offset", "value", obj.alias("obj"))
+    df = rec.with_object(rec.marked(lines).select("topic", "partition", "offset", "value"))
     reason = (
         F.when(~rec.keys_present(F.col("obj")), F.lit(rec.BAD_KEY))
         .when(~is_event_time(field("obj", "optime")), F.lit(rec.BAD_TIME))
@@ -212,9 +211,9 @@ def typed_event_table(spark: SparkSession, lines: DataFrame, out_root: str) -> D
 
 def typed_rejects(lines: DataFrame) -> DataFrame:
     """Marked records the typed table cannot take, with the first reason."""
-    from chargestream.functions import field, is_event_time, is_object, parse_object
+    from chargestream.functions import field, is_event_time, is_object
 
-    df = rec.marked(lines).select("topic", "partition", "offset", "value", parse_object("value").alias("obj"))
+    df = rec.with_object(rec.marked(lines).select("topic", "partition", "offset", "value"))
     o = F.col("obj")
     reason = (
         F.when(~is_object(o), F.lit(rec.NOT_JSON))

@@ -59,7 +59,7 @@ def charge_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def charge_text_to_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The charge field of opcharge objects as text and as a strict 32-bit integer."""
-    lines = read_event_lines(spark, tables_dir).withColumn("obj", parse_object("value"))
+    lines = rec.with_object(read_event_lines(spark, tables_dir))
     df = lines.where(field("obj", "oper") == rec.CHARGE_OPER).select(
         "topic", "partition", "offset", field("obj", "charge").alias("charge_text")
     )
@@ -172,7 +172,7 @@ def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per event day by how late they arrived after their event time."""
-    lines = read_event_lines(spark, tables_dir).withColumn("obj", parse_object("value"))
+    lines = rec.with_object(read_event_lines(spark, tables_dir))
     optime = field("obj", "optime")
     df = lines.where(is_event_time(optime)).select(
         "topic", "partition", "offset", "kafka_ts", optime.alias("optime")
