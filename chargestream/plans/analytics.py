@@ -92,3 +92,24 @@ def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = attr("device:", "deviceId").unionByName(attr("account:", "account"))
     labels = graph.components(edges, rows.select("user"))
     return graph.group_sizes(labels)
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Seven-day revenue forecast per game with 95 % prediction intervals."""
+    from chargestream.operators.models import revenue_forecast
+
+    return revenue_forecast(_charges(spark, tables_dir), horizon)
+
+
+def payer_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paying users likely to stop playing in the next seven days."""
+    from chargestream.operators.models import churn_flags
+
+    return churn_flags(_events(spark, tables_dir))
+
+
+def payer_propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each recently active user charges in the next seven days."""
+    from chargestream.operators.models import charge_propensity
+
+    return charge_propensity(_events(spark, tables_dir))
