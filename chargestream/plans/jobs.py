@@ -163,22 +163,30 @@ def ensure_charge_table(spark: SparkSession, tables_dir: str, name: str = "charg
     return spark.createDataFrame([(name, created)], "table_name string, created boolean")
 
 
-def _existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*rec.RECORD_ID)
-    except AnalysisException:
-        return None
-
-
 def append_new_records(spark: SparkSession, df: DataFrame, path: str, partition_by: str) -> None:
     """Append the records of ``df`` not yet in ``path`` (by topic, partition, offset).
 
     Re-running over the same input adds nothing, and a run that failed
-    half-way is completed by the next one.
+    half-way is completed by the next one.  Only the output partitions that
+    the new records fall into are read for the check (their distinct
+    partition values, a few days, are collected first), so the cost follows
+    the new input rather than the whole history.
     """
-    existing = _existing_ids(spark, path)
-    new = df if existing is None else df.join(existing, rec.RECORD_ID, "left_anti")
-    new.write.mode("append").partitionBy(partition_by).parquet(path)
+    df = df.persist()
+    try:
+        values = [r[0] for r in df.select(partition_by).distinct().collect()]
+        try:
+            existing = (
+                spark.read.parquet(path)
+                .where(F.col(partition_by).isin(values))
+                .select(*rec.RECORD_ID, partition_by)
+            )
+            new = df.join(existing, [*rec.RECORD_ID, partition_by], "left_anti")
+        except AnalysisException:
+            new = df
+        new.write.mode("append").partitionBy(partition_by).parquet(path)
+    finally:
+        df.unpersist()
 
 
 def event_dedup_compaction(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:

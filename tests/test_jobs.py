@@ -163,3 +163,16 @@ def test_upsert_partial_columns_operator(spark):
     changes = spark.createDataFrame([("k1", None, "z"), ("k3", "3", "c")], "ROW1 string, level string, account string")
     out = {r.ROW1: (r.level, r.account) for r in keyed.upsert(target, changes, "ROW1", ["level", "account"], ["level"]).collect()}
     assert out == {"k1": (None, "a"), "k2": ("2", "b"), "k3": ("3", None)}
+
+
+def test_compaction_and_typed_table_reruns_add_nothing(spark, sf):
+    out = tempfile.mkdtemp()
+    lines = read_event_lines(spark, sf)
+    first = jobs.event_dedup_compaction(spark, lines, f"{out}/compacted").count()
+    again = jobs.event_dedup_compaction(spark, lines, f"{out}/compacted").count()
+    assert first == again == lines.dropDuplicates(["topic", "partition", "offset"]).count()
+    t1 = jobs.typed_event_table(spark, lines, out).count()
+    t2 = jobs.typed_event_table(spark, lines, out).count()
+    assert t1 == t2 > 0
+    rejects = spark.read.parquet(f"{out}/typed_rejects")
+    assert rejects.count() == rejects.dropDuplicates(["topic", "partition", "offset"]).count() > 0
