@@ -35,13 +35,26 @@ class ChangeLog:
         df = rows.select(*self.schema.fieldNames())
         writer = df.write.mode("overwrite")
         if self.part:
-            writer = df.withColumn(self.part, self.part_of(df)).write.mode("overwrite").partitionBy(self.part)
+            # One batch's changed rows are few; one task per part value keeps it to one file per folder.
+            parted = df.withColumn(self.part, self.part_of(df))
+            writer = parted.repartition(F.col(self.part)).write.mode("overwrite").partitionBy(self.part)
         writer.parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, after: int | None = None, before: int | None = None, parts: list[str] | None = None) -> DataFrame:
-        """Log rows with ``after < batch_id < before`` and, when given, ``part`` in ``parts`` (folders pruned)."""
+        """Log rows with ``after < batch_id < before`` and, when given, ``part`` in ``parts`` (folders pruned).
+
+        With both bounds, only those batch folders are listed, so the cost of
+        a read does not grow with the number of batches ever written.
+        """
+        reader = self.spark.read.schema(self.full_schema)
         try:
-            df = self.spark.read.schema(self.full_schema).parquet(self.path)
+            if after is not None and before is not None:
+                if before - after <= 1:
+                    return self.spark.createDataFrame([], self.full_schema)
+                ids = ",".join(str(b) for b in range(after + 1, before))
+                df = reader.option("basePath", self.path).parquet(f"{self.path}/batch_id={{{ids}}}")
+            else:
+                df = reader.parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], self.full_schema)
         if after is not None:

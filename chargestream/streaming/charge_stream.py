@@ -83,9 +83,12 @@ class ChargeTable:
         self.snapshots = VersionedTable(spark, f"{self.root}/snapshot")
         self.log = ChangeLog(spark, f"{self.root}/log", TABLE_SCHEMA, part="day", part_of=row_day)
         self.dead_letter = ChangeLog(spark, f"{self.root}/dead_letter", DEAD_LETTER_SCHEMA)
+        self._versions: list[int] | None = None
 
     def _publish_snapshot(self, rows: DataFrame, version: int) -> None:
         self.snapshots.publish(rows.withColumn("day", row_day(rows)), version, partition_by=["day"])
+        if self._versions is not None:
+            self._versions = sorted(set(self._versions) | {version})
 
     def _read_snapshot(self, version: int, days: list[str] | None) -> DataFrame:
         df = self.spark.read.schema(STORED_SCHEMA).parquet(self.snapshots.data_path(version))
@@ -100,8 +103,11 @@ class ChargeTable:
         return True
 
     def _committed_snapshots(self) -> list[int]:
-        commits = self.spark.read.parquet(self.snapshots.commits_path)
-        return sorted(r[0] for r in commits.select("version").distinct().collect())
+        """Committed snapshot versions (a short list), read once and then kept up to date in memory."""
+        if self._versions is None:
+            commits = self.spark.read.parquet(self.snapshots.commits_path)
+            self._versions = sorted(r[0] for r in commits.select("version").distinct().collect())
+        return self._versions
 
     def current(self, before: int | None = None, days: list[str] | None = None) -> DataFrame:
         """The table as of just before batch ``before`` (all batches when None), optionally only some days."""
@@ -172,7 +178,13 @@ def start_charge_stream(
         stream = stream.dropDuplicates(rec.RECORD_ID)
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        table.process_batch(batch_df, batch_id, compact_every)
+        # The batch is used twice (charges and dead letters); persist it so the
+        # source read and the deduplication run once per micro-batch.
+        batch_df.persist()
+        try:
+            table.process_batch(batch_df, batch_id, compact_every)
+        finally:
+            batch_df.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
