@@ -13,12 +13,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargestream.functions import strict_long
 from chargestream.operators import catalog as cat
 from chargestream.operators import charges as ch
 from chargestream.operators import keyed
 from chargestream.operators import records as rec
-from chargestream.operators import stores as st
 from chargestream.operators.report import wide_report
 from chargestream.plans import stores as store_plans
 from chargestream.plans.versions import VersionedTable, work_root

@@ -23,7 +23,6 @@ from chargestream.operators import charges as ch
 from chargestream.operators import records as rec
 from chargestream.plans.jobs import merge_charge_totals
 from chargestream.plans.versions import VersionedTable
-from chargestream.schemas import CHARGE_TABLE_SCHEMA
 from chargestream.sources import read_topic_stream
 from chargestream.streaming.changelog import ChangeLog
 

@@ -6,7 +6,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from chargestream.functions import user_part
 from chargestream.operators import catalog, keyed, rows
 from chargestream.plans import analytics, jobs, report, stores
 from chargestream.plans.versions import VersionedTable
