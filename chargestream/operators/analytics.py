@@ -165,18 +165,53 @@ def lifetime_charges(charges: DataFrame) -> DataFrame:
 def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per user: a new session starts after more than ``gap_seconds`` without records.
 
-    Uses Spark's session windows.  Event times are whole seconds, so a gap
-    of ``gap_seconds`` plus one microsecond keeps records exactly
-    ``gap_seconds`` apart in one session and splits anything longer.
+    Two phases, so one very active user never lands in a single task:
+
+    1. events are split by user and event hour; within each hour, a gap of
+       more than ``gap_seconds`` starts a new segment, and segments are
+       aggregated (start, end, count, revenue);
+    2. per user, consecutive segments (a few per hour) are merged when the
+       gap between one's end and the next one's start is at most
+       ``gap_seconds``.
+
+    Segments never straddle a longer gap, so merging them gives exactly the
+    sessions a single ordered pass over each user's events would give.
     """
-    gap = f"{gap_seconds} seconds 1 microsecond"
-    g = _with_user(events).groupBy("user_key", F.session_window("event_time", gap).alias("w")).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.coalesce(F.sum(F.when(is_valid_charge(), F.col("charge").cast(BIG))), F.lit(0).cast(BIG)).alias("revenue"),
-    )
-    return g.select("user_key", "session_start", "session_end", "n_events", "revenue")
+    e = _with_user(events).select(
+        "user_key",
+        F.unix_seconds("event_time").alias("t"),
+        F.date_trunc("hour", "event_time").alias("bucket"),
+        F.when(is_valid_charge(), F.col("charge").cast(BIG)).alias("rev"),
+    )
+    in_bucket = Window.partitionBy("user_key", "bucket").orderBy("t")
+    starts = F.coalesce(F.col("t") - F.lag("t").over(in_bucket) > gap_seconds, F.lit(True)).cast("int")
+    seg_id = F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    segs = (
+        e.withColumn("starts", starts)
+        .withColumn("seg", seg_id)
+        .groupBy("user_key", "bucket", "seg")
+        .agg(
+            F.min("t").alias("s"),
+            F.max("t").alias("e"),
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum("rev"), F.lit(0).cast(BIG)).alias("rev"),
+        )
+    )
+    per_user = Window.partitionBy("user_key").orderBy("s", "e")
+    new_session = F.coalesce(F.col("s") - F.lag("e").over(per_user) > gap_seconds, F.lit(True)).cast("int")
+    merged = (
+        segs.withColumn("starts", new_session)
+        .withColumn("sid", F.sum("starts").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("user_key", "sid")
+        .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n_events"), F.sum("rev").alias("revenue"))
+    )
+    return merged.select(
+        "user_key",
+        F.timestamp_seconds("s").alias("session_start"),
+        F.timestamp_seconds("e").alias("session_end"),
+        F.col("n_events").cast(BIG).alias("n_events"),
+        F.col("revenue").cast(BIG).alias("revenue"),
+    )
 
 
 def first_charge_after_registration(reg: DataFrame, charges: DataFrame) -> DataFrame:

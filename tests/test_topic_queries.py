@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargestream.plans import analytics, stores, topic
 from chargestream.sources import read_event_lines
@@ -142,3 +143,17 @@ def test_schema_drift(spark, case):
         want[k] = want.get(k, 0) + 1
     got = {(r["shape"], r["tbl"], r["oper"], r["marked"]): r["n"] for r in rows_of(topic.schema_drift_report(spark, d))}
     assert got == want
+
+
+def test_sessions_cross_hours_and_exact_gap(spark):
+    from chargestream.operators.analytics import sessions
+
+    # Made-up records of one user: 10:50 and 11:10 join across the hour; 11:40 is exactly 30 min later
+    # (same session); 12:10:01 is more than 30 min later (new session); a charge counts toward revenue.
+    rows = [("10:50:00", "log", None), ("11:10:00", "opcharge", 6), ("11:40:00", "log", None), ("12:10:01", "opcharge", 30)]
+    df = spark.createDataFrame(
+        [("1", "s1", "u", f"2026-03-01 {t}", oper, c) for t, oper, c in rows],
+        "gid string, sid string, usid string, optime string, oper string, charge int",
+    ).withColumn("event_time", F.to_timestamp(F.concat("optime", F.lit("Z")), "yyyy-MM-dd HH:mm:ssXXX"))
+    got = sorted((r.n_events, r.revenue) for r in sessions(df).collect())
+    assert got == [(1, 30), (3, 6)]
