@@ -77,6 +77,20 @@ def routed(lines: DataFrame, routes: Iterable[str] = DEFAULT_ROUTES) -> DataFram
     return lines.withColumn("route", route(parse_object("value"), routes))
 
 
+def may_hold_any(value: Column, texts: Iterable[str]) -> Column:
+    """Cheap test, before any parse, that a message may carry one of ``texts`` as a field value.
+
+    Without a backslash a JSON text has no escapes, so every string the
+    parser returns is a verbatim slice of the raw text: a field equal to one
+    of ``texts`` implies the raw text contains it.  Messages with escapes
+    always pass, so no message that parses to a match is dropped.
+    """
+    cond = value.contains("\\")
+    for t in texts:
+        cond = cond | value.contains(t)
+    return cond
+
+
 def keys_present(obj: Column) -> Column:
     return field(obj, "gid").isNotNull() & field(obj, "sid").isNotNull() & field(obj, "usid").isNotNull()
 
@@ -126,6 +140,8 @@ def typed_events(
     df = lines
     if marker is not None:
         df = df.where(F.col("value").contains(marker))
+    if opers is not None:
+        df = df.where(may_hold_any(F.col("value"), opers))
     obj = F.col("obj")
     df = with_object(df)
     cond = is_object(obj) & keys_present(obj)

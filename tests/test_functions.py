@@ -107,3 +107,21 @@ def test_user_part_and_days(spark):
     assert got[0] == ("1|a_b_c", 3, "2026-03-04", dt.date(2026, 3, 4))
     assert got[1] == ("1|a_b.c_d", None, "2026/03/04", None)
     assert got[2] == ("noday", None, None, None)
+
+
+def test_oper_prefilter_keeps_escaped_and_quoted_charges(spark):
+    from chargestream.operators.records import charge_records
+
+    # Made-up messages: the same charge written plainly, with an escaped oper,
+    # with single quotes and unquoted names, and two that are not charges.
+    values = [
+        '{"tbl":"Logtbl","oper":"opcharge","gid":"1","sid":"s1","usid":"u1","optime":"2026-03-01 10:00:00","charge":"6"}',
+        '{"tbl":"Logtbl","oper":"op\\u0063harge","gid":"1","sid":"s1","usid":"u2","optime":"2026-03-01 10:00:00","charge":"6"}',
+        "{tbl:'Logtbl',oper:'opcharge',gid:'1',sid:'s1',usid:'u3',optime:'2026-03-01 10:00:00',charge:'6'}",
+        '{"tbl":"Logtbl","oper":"log","gid":"1","sid":"s1","usid":"u4","optime":"2026-03-01 10:00:00","charge":"6"}',
+        '{"tbl":"Logtbl","oper":"Opcharge","gid":"1","sid":"s1","usid":"u5","optime":"2026-03-01 10:00:00","charge":"6"}',
+    ]
+    rows = [("t", 0, i, dt.datetime(2026, 3, 1, 11), None, v) for i, v in enumerate(values)]
+    lines = spark.createDataFrame(rows, "topic string, partition int, offset long, kafka_ts timestamp, key string, value string")
+    got = sorted(r.usid for r in charge_records(lines).select("usid").collect())
+    assert got == ["u1", "u2", "u3"]
