@@ -35,6 +35,11 @@ def utc_epoch_seconds(text: Column | str) -> Column:
     return F.unix_seconds(utc_timestamp(text))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def day_text(text: Column | str) -> Column:
     """First 10 characters of a time text (the calendar day of ``yyyy-MM-dd ...``)."""
     return F.substring(_col(text), 1, 10)

@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chargestream.functions import (
     DEFAULT_ROUTES,
@@ -28,7 +29,7 @@ from chargestream.functions import (
     strict_int,
     utc_timestamp,
 )
-from chargestream.functions.timetext import day_text, text_date
+from chargestream.functions.timetext import day_text, text_date, utc_date
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -118,6 +119,55 @@ def dead_letters(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     return distinct_records(out).select("partition", "offset", "value", "reason")
 
 
+def dead_letter_summary(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
+    """Refused marked records per arrival day (UTC), route and reason, against that day's marked records.
+
+    Columns: arrival_day, route (``error`` for not_json and no_oper,
+    ``opcharge`` for the other reasons), reason, lines (distinct records),
+    partitions (topic partitions they arrived on), first_arrival,
+    last_arrival, marked_lines (distinct marked records that day) and share
+    (lines / marked_lines).  Each record is reduced to its id, day and
+    reason before the one deduplicating shuffle; the aggregate that follows
+    is partial per task, so a day holding most records is not one task.
+    """
+    obj = F.col("obj")
+    narrow = with_object(marked(lines, marker).select("topic", "partition", "offset", "kafka_ts", "value")).select(
+        "topic",
+        "partition",
+        "offset",
+        "kafka_ts",
+        utc_date("kafka_ts").alias("arrival_day"),
+        charge_reason(obj).alias("reason"),
+    )
+    per_reason = (
+        distinct_records(narrow)
+        .groupBy("arrival_day", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("partition").alias("partitions"),
+            F.min("kafka_ts").alias("first_arrival"),
+            F.max("kafka_ts").alias("last_arrival"),
+        )
+    )
+    day = Window.partitionBy("arrival_day")
+    route_of = F.when(F.col("reason").isin(NOT_JSON, NO_OPER), F.lit("error")).otherwise(F.lit(CHARGE_OPER))
+    return (
+        per_reason.withColumn("marked_lines", F.sum("lines").over(day))
+        .where(F.col("reason").isNotNull())
+        .select(
+            "arrival_day",
+            route_of.alias("route"),
+            "reason",
+            "lines",
+            "partitions",
+            "first_arrival",
+            "last_arrival",
+            "marked_lines",
+            (F.col("lines") / F.col("marked_lines")).alias("share"),
+        )
+    )
+
+
 def typed_events(
     lines: DataFrame,
     *,

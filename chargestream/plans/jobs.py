@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargestream.functions.timetext import utc_date
 from chargestream.operators import catalog as cat
 from chargestream.operators import charges as ch
 from chargestream.operators import keyed
@@ -189,8 +190,7 @@ def append_new_records(spark: SparkSession, df: DataFrame, path: str, partition_
 
 def event_dedup_compaction(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write each delivered record once, partitioned by UTC arrival day."""
-    arrival = F.date_from_unix_date(F.floor(F.unix_seconds("kafka_ts") / 86400).cast("int"))
-    recs = rec.distinct_records(lines).withColumn("arrival_date", arrival)
+    recs = rec.distinct_records(lines).withColumn("arrival_date", utc_date("kafka_ts"))
     append_new_records(spark, recs, path, "arrival_date")
     return spark.read.parquet(path)
 

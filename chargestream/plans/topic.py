@@ -88,6 +88,11 @@ def dead_letter_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.dead_letters(read_event_lines(spark, tables_dir))
 
 
+def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused lines per arrival day, route and reason, with their share of that day's marked lines."""
+    return rec.dead_letter_summary(read_event_lines(spark, tables_dir))
+
+
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records delivered more than once, with the copy count and whether all copies agree."""
     lines = read_event_lines(spark, tables_dir)

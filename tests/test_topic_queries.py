@@ -157,3 +157,29 @@ def test_sessions_cross_hours_and_exact_gap(spark):
     ).withColumn("event_time", F.to_timestamp(F.concat("optime", F.lit("Z")), "yyyy-MM-dd HH:mm:ssXXX"))
     got = sorted((r.n_events, r.revenue) for r in sessions(df).collect())
     assert got == [(1, 30), (3, 6)]
+
+
+def test_dead_letter_summary(spark, case):
+    d, lines = case
+    reasons = brute.dead_letter(lines)
+    marked = {}
+    for r in brute.distinct(lines):
+        if r["value"] and "Logtbl" in r["value"]:
+            marked[(r["partition"], r["offset"])] = r["kafka_ts"]
+    want, per_day = {}, {}
+    for k, ts in marked.items():
+        day = None if ts is None else ts.astimezone(dt.timezone.utc).date()
+        per_day[day] = per_day.get(day, 0) + 1
+        if k in reasons:
+            g = want.setdefault((day, reasons[k]), {"lines": 0, "parts": set(), "ts": []})
+            g["lines"] += 1
+            g["parts"].add(k[0])
+            g["ts"].append(ts)
+    got = {(r["arrival_day"], r["reason"]): r for r in rows_of(topic.dead_letter_summary(spark, d))}
+    assert want and set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert g["route"] == ("error" if k[1] in ("not_json", "no_oper") else "opcharge")
+        assert (g["lines"], g["partitions"], g["marked_lines"]) == (w["lines"], len(w["parts"]), per_day[k[0]])
+        assert g["share"] == pytest.approx(w["lines"] / per_day[k[0]])
+        assert (g["first_arrival"], g["last_arrival"]) == (min(w["ts"]), max(w["ts"]))
