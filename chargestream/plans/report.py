@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargestream.operators.report import wide_report
+from chargestream.operators import records as rec
+from chargestream.operators.report import wide_report, wide_report_one_pass
 from chargestream.plans.charges import charge_daily
 from chargestream.plans.stores import activity_daily_from_events, reg_summary_from_events
-from chargestream.sources import read_table
+from chargestream.sources import read_event_lines, read_table
 
 
 def wide_report_from_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +33,17 @@ def wide_report_soft_defaults(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def wide_report_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report rows built end to end from the topic: activity, registration and charge rows all derived."""
+    """Report rows built end to end from the topic: activity, registration and charge rows all derived.
+
+    One scan and parse of the topic feeds all three sides (see
+    :func:`operators.report.wide_report_one_pass`).
+    """
+    events = rec.typed_events(read_event_lines(spark, tables_dir), opers=["log", "reg", "opcharge"])
+    return wide_report_one_pass(events)
+
+
+def wide_report_from_event_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same report composed from the separately built activity, registration and charge rows."""
     return wide_report(
         activity_daily_from_events(spark, tables_dir),
         reg_summary_from_events(spark, tables_dir),

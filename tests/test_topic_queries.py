@@ -183,3 +183,15 @@ def test_dead_letter_summary(spark, case):
         assert (g["lines"], g["partitions"], g["marked_lines"]) == (w["lines"], len(w["parts"]), per_day[k[0]])
         assert g["share"] == pytest.approx(w["lines"] / per_day[k[0]])
         assert (g["first_arrival"], g["last_arrival"]) == (min(w["ts"]), max(w["ts"]))
+
+
+def test_wide_report_one_pass_equals_composed_report(spark, case):
+    from collections import Counter
+
+    from chargestream.plans import report
+
+    d, _ = case
+    one_pass = rows_of(report.wide_report_from_events(spark, d))
+    composed = rows_of(report.wide_report_from_event_tables(spark, d))
+    key = lambda r: tuple(sorted(r.items()))
+    assert one_pass and Counter(map(key, one_pass)) == Counter(map(key, composed))
