@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargestream.functions import user_key, user_part, strict_long, text_date
-from chargestream.functions.timetext import day_text
+from chargestream.functions.timetext import day_text, utc_date
 from chargestream.operators.charges import latest_order
 
 BIG = "bigint"
@@ -276,3 +276,54 @@ def revenue_by_channel(charge: DataFrame, reg: DataFrame) -> DataFrame:
         revenue.alias("revenue"),
         F.when(payers > 0, revenue / payers).alias("arppu"),
     )
+
+
+def day_restatements(charges: DataFrame) -> DataFrame:
+    """How often, and by how much, late charges restated each event day's reported total.
+
+    A day's total is first reported when the day ends (UTC); every later
+    arrival day that brings more of its valid charges restates it once.
+    ``charges`` are valid charge records (:func:`records.charge_records`).
+    A record without an arrival time counts as on time.
+
+    Columns: stat_date, rows (user rows of the day), reported_total (sum of
+    charges that arrived by the end of the day), final_total, restatements
+    (later arrival days that changed it), rows_restated (user rows that got
+    late charges), restated_amount (final minus reported),
+    max_restatement (largest change made on one arrival day),
+    last_restated_on and settled_after_days (days from the event day to the
+    last restatement; NULL when never restated).
+
+    Charges are summed per day, user and arrival day with partial
+    aggregation; the window that follows holds at most one row per arrival
+    day of one user and day, so a hot user stays a small partition.
+    """
+    arrival = utc_date("kafka_ts")
+    per_user = charges.groupBy(
+        "stat_date", user_key("gid", "sid", "usid").alias("user"), arrival.alias("arrival_day")
+    ).agg(F.sum(F.col("charge").cast(BIG)).alias("amount"))
+    late = F.coalesce(F.col("arrival_day") > F.col("stat_date"), F.lit(False))
+    w = Window.partitionBy("stat_date", "user")
+    marked = per_user.select(
+        "*",
+        late.alias("late"),
+        F.row_number().over(w.orderBy(F.col("arrival_day").asc_nulls_first())).alias("_nth"),
+        F.min(F.when(late, F.col("arrival_day"))).over(w).alias("_first_late"),
+    )
+    per_arrival = marked.groupBy("stat_date", "arrival_day", "late").agg(
+        F.sum("amount").alias("amount"),
+        F.count(F.when(F.col("_nth") == 1, 1)).alias("new_rows"),
+        F.count(F.when(F.col("arrival_day") == F.col("_first_late"), 1)).alias("restated_rows"),
+    )
+    is_late = F.col("late")
+    out = per_arrival.groupBy("stat_date").agg(
+        F.sum("new_rows").alias("rows"),
+        F.coalesce(F.sum(F.when(~is_late, F.col("amount"))), F.lit(0).cast(BIG)).alias("reported_total"),
+        F.sum("amount").alias("final_total"),
+        F.count(F.when(is_late, 1)).alias("restatements"),
+        F.sum("restated_rows").alias("rows_restated"),
+        F.coalesce(F.sum(F.when(is_late, F.col("amount"))), F.lit(0).cast(BIG)).alias("restated_amount"),
+        F.max(F.when(is_late, F.col("amount"))).alias("max_restatement"),
+        F.max(F.when(is_late, F.col("arrival_day"))).alias("last_restated_on"),
+    )
+    return out.withColumn("settled_after_days", F.datediff("last_restated_on", "stat_date"))

@@ -19,6 +19,7 @@ from chargestream.functions import (
 from chargestream.functions.timetext import day_text, text_date
 from chargestream.functions.unicode import folded_text
 from chargestream.operators import records as rec
+from chargestream.operators.analytics import day_restatements
 from chargestream.operators.charges import packed_payload, with_charge_key
 from chargestream.sources import read_event_lines
 
@@ -202,6 +203,11 @@ def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_day_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: how many later arrival days restated its total, by how much, and when it settled."""
+    return day_restatements(rec.charge_records(read_event_lines(spark, tables_dir)))
+
+
 def late_charge_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day: valid charges, how many arrived after the day ended, and their sum."""
     r = rec.charge_records(read_event_lines(spark, tables_dir))

@@ -195,3 +195,34 @@ def test_wide_report_one_pass_equals_composed_report(spark, case):
     composed = rows_of(report.wide_report_from_event_tables(spark, d))
     key = lambda r: tuple(sorted(r.items()))
     assert one_pass and Counter(map(key, one_pass)) == Counter(map(key, composed))
+
+
+def test_late_day_restatements(spark, case):
+    d, lines = case
+    days = {}
+    for r in brute.charge_records(lines):
+        day = dt.date.fromisoformat(r["optime"][:10])
+        ts = r["kafka_ts"]
+        arrival = None if ts is None else ts.astimezone(dt.timezone.utc).date()
+        late = arrival is not None and arrival > day
+        g = days.setdefault(day, {"users": set(), "late_users": set(), "reported": 0, "final": 0, "by_arrival": {}})
+        user = (r["gid"], r["sid"], r["usid"])
+        g["users"].add("_".join(user))
+        g["final"] += r["charge"]
+        if late:
+            g["late_users"].add("_".join(user))
+            g["by_arrival"][arrival] = g["by_arrival"].get(arrival, 0) + r["charge"]
+        else:
+            g["reported"] += r["charge"]
+    got = {r["stat_date"]: r for r in rows_of(topic.late_day_restatements(spark, d))}
+    assert days and set(got) == set(days)
+    for day, w in days.items():
+        g = got[day]
+        late = w["by_arrival"]
+        assert g["rows"] == len(w["users"]) and g["rows_restated"] == len(w["late_users"])
+        assert (g["reported_total"], g["final_total"]) == (w["reported"], w["final"])
+        assert g["restated_amount"] == w["final"] - w["reported"]
+        assert g["restatements"] == len(late)
+        assert g["max_restatement"] == (max(late.values()) if late else None)
+        assert g["last_restated_on"] == (max(late) if late else None)
+        assert g["settled_after_days"] == ((max(late) - day).days if late else None)
