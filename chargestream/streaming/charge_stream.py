@@ -154,12 +154,20 @@ def start_charge_stream(
     max_offsets_per_trigger: int | None = None,
     compact_every: int = 50,
     dedup_watermark: str | None = None,
+    dedup: str | None = None,
 ) -> StreamingQuery:
     """Start the charge stream: topic -> deduplicated records -> per-batch merge into the charge table.
 
-    ``dedup_watermark`` (e.g. ``"2 hours"``) bounds the deduplication state
-    for Kafka sources where redeliveries arrive close together; without it
-    every record id is kept in state, which is exact for any input order.
+    Deduplication by record id keeps no state for Kafka: the source hands
+    each (topic, partition, offset) to exactly one micro-batch (its offset
+    ranges are in the checkpoint, and a replayed batch rewrites its own
+    change-log folder), so dropping copies inside each batch is exact.  File
+    sources can repeat a record in a later file, so there every record id is
+    kept in Spark's state store, exact for any arrival order;
+    ``dedup_watermark`` (e.g. ``"2 hours"``) bounds that state when copies
+    are known to arrive close together.  ``dedup`` (``"batch"``,
+    ``"state"``) overrides the choice, e.g. ``"batch"`` for a file source
+    whose copies of a record always land in the same file.
     """
     table = ChargeTable(spark, root)
     table.ensure(initial)
@@ -171,12 +179,19 @@ def start_charge_stream(
         max_files_per_trigger=max_files_per_trigger,
         max_offsets_per_trigger=max_offsets_per_trigger,
     )
+    if dedup is None:
+        dedup = "batch" if source.startswith("kafka://") else "state"
+    if dedup not in ("batch", "state"):
+        raise ValueError(f"dedup must be 'batch' or 'state', not {dedup!r}")
+    per_batch_dedup = dedup == "batch" and not dedup_watermark
     if dedup_watermark:
         stream = stream.withWatermark("kafka_ts", dedup_watermark).dropDuplicatesWithinWatermark(rec.RECORD_ID)
-    else:
+    elif not per_batch_dedup:
         stream = stream.dropDuplicates(rec.RECORD_ID)
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
+        if per_batch_dedup:
+            batch_df = rec.distinct_records(batch_df)
         # The batch is used twice (charges and dead letters); persist it so the
         # source read and the deduplication run once per micro-batch.
         batch_df.persist()

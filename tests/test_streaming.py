@@ -32,19 +32,22 @@ def _files(root):
     return f"{root}/part*/*.parquet"
 
 
-def _run_charge_stream(spark, d, root, out):
+def _run_charge_stream(spark, d, root, out, dedup=None):
     q = start_charge_stream(
         spark, _files(root), f"{out}/table", f"{out}/ckpt",
         initial=read_table(spark, d, "charge_store"), available_now=True, max_files_per_trigger=1, compact_every=2,
+        dedup=dedup,
     )
     run_to_end(q)
     return ChargeTable(spark, f"{out}/table")
 
 
-def test_charge_stream_equals_batch_job(spark, split_topic):
+@pytest.mark.parametrize("dedup", ["state", "batch"])
+def test_charge_stream_equals_batch_job(spark, split_topic, dedup):
+    # Copies share an offset, so each lands in the same split file: per-batch dedup is exact here too.
     d, root = split_topic
     out = tempfile.mkdtemp(prefix="charge-stream-")
-    table = _run_charge_stream(spark, d, root, out)
+    table = _run_charge_stream(spark, d, root, out, dedup)
     assert table.log.read().select("batch_id").distinct().count() == K
     streamed = {r["ROW1"]: (r["sumcharge"], r["maxchargetime"]) for r in rows_of(table.current())}
     batch = jobs.run_charge_batch(spark, read_event_lines(spark, d), read_table(spark, d, "charge_store"), tempfile.mkdtemp())
