@@ -25,17 +25,23 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, trigger: str
     return w.start()
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Each record id once across the whole stream (state kept in the checkpoint)."""
-    return stream.dropDuplicates(rec.RECORD_ID)
+def deduplicated(stream: DataFrame, dedup: bool = True) -> DataFrame:
+    """Each record id once across the whole stream (state kept in the checkpoint).
+
+    With ``dedup=False`` the stream is returned as it is: right for Kafka,
+    whose source never delivers one (topic, partition, offset) twice, and
+    saves keeping every record id in state.  Topic dumps read as files can
+    repeat records and need the default.
+    """
+    return stream.dropDuplicates(rec.RECORD_ID) if dedup else stream
 
 
 ROUTE_COUNT_SCHEMA = StructType([StructField("route", StringType()), StructField("n", LongType())])
 
 
-def route_counts(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds"):
+def route_counts(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds", dedup=True):
     """Running count of marked records per route."""
-    routed = deduplicated(rec.marked(stream)).withColumn("route", marked_routes_route())
+    routed = deduplicated(rec.marked(stream), dedup).withColumn("route", marked_routes_route())
     agg = routed.groupBy("route").agg(F.count(F.lit(1)).alias("n"))
     log = ChangeLog(spark, log_path, ROUTE_COUNT_SCHEMA)
     return _start(agg, foreach_batch_to(log), checkpoint, available_now, trigger), log
@@ -55,9 +61,9 @@ DAILY_TOTAL_SCHEMA = StructType(
 )
 
 
-def daily_charge_totals(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds"):
+def daily_charge_totals(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds", dedup=True):
     """Daily charge totals per user kept in the stream's own state; updated keys are logged each batch."""
-    valid = rec.charge_records(deduplicated(stream), dedup=False)
+    valid = rec.charge_records(deduplicated(stream, dedup), dedup=False)
     agg = valid.groupBy("gid", "sid", "usid", "stat_date").agg(
         F.sum(F.col("charge").cast("bigint")).alias("sumcharge"),
         F.max("optime").alias("maxchargetime"),
@@ -87,9 +93,9 @@ HOURLY_USER_SCHEMA = StructType(
 )
 
 
-def hourly_active_users(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds"):
+def hourly_active_users(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds", dedup=True):
     """Per gid, event hour and user: record counts kept in state (late records included)."""
-    ev = rec.typed_events(deduplicated(stream), dedup=False)
+    ev = rec.typed_events(deduplicated(stream, dedup), dedup=False)
     agg = ev.groupBy(
         "gid", F.date_trunc("hour", "event_time").alias("hour"), user_key("gid", "sid", "usid").alias("user_key")
     ).agg(F.count(F.lit(1)).alias("n"))
@@ -110,9 +116,9 @@ HOT_KEY_SCHEMA = StructType(
 )
 
 
-def hot_keys(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds"):
+def hot_keys(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds", dedup=True):
     """Per arrival hour and message key: record counts kept in state."""
-    d = deduplicated(stream).where(F.col("key").isNotNull())
+    d = deduplicated(stream, dedup).where(F.col("key").isNotNull())
     agg = d.groupBy(F.date_trunc("hour", "kafka_ts").alias("hour"), "key").agg(F.count(F.lit(1)).alias("n"))
     log = ChangeLog(spark, log_path, HOT_KEY_SCHEMA)
     return _start(agg, foreach_batch_to(log), checkpoint, available_now, trigger), log

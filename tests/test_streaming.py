@@ -110,3 +110,24 @@ def test_route_split_is_the_union_of_route_folders(spark, split_topic):
     assert {"error", "opcharge", "log"} <= folders
     got = spark.read.parquet(f"{out}/routes")
     assert got.count() == got.dropDuplicates(["partition", "offset"]).count()
+
+
+def test_route_counts_without_dedup_on_a_source_without_copies(spark, data_dir):
+    # Stands in for a Kafka source, which never delivers one offset twice.
+    d = os.path.join(data_dir, "sf0.01")
+    root = tempfile.mkdtemp(prefix="topic-unique-")
+    lines = read_event_lines(spark, d).dropDuplicates(["topic", "partition", "offset"])
+    for i in range(K):
+        lines.where(F.col("offset") % K == i).coalesce(1).write.parquet(f"{root}/part{i}")
+    out = tempfile.mkdtemp(prefix="routes-nodedup-")
+    stream = read_topic_stream(spark, f"{root}/part*/*.parquet", max_files_per_trigger=1)
+    q, log = agg.route_counts(spark, stream, f"{out}/log", f"{out}/ckpt", available_now=True, dedup=False)
+    run_to_end(q)
+    got = {r["route"]: r["n"] for r in rows_of(log.latest(["route"]))}
+    want = {}
+    for r in brute.distinct(rows_of(read_event_lines(spark, d))):
+        v = r["value"]
+        if v and "Logtbl" in v:
+            k = brute.route(brute.parse(v))
+            want[k] = want.get(k, 0) + 1
+    assert want and got == want
