@@ -109,14 +109,17 @@ def charge_reason(obj: Column) -> Column:
     )
 
 
-def dead_letters(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
-    """Marked records the charge job refuses, with the first reason that applies."""
+def dead_letters(lines: DataFrame, marker: str = DEFAULT_MARKER, dedup: bool = True) -> DataFrame:
+    """Marked records the charge job refuses, with the first reason that applies.
+
+    ``dedup=False`` skips the deduplicating shuffle for input already holding each record once.
+    """
     out = (
         with_object(marked(lines, marker).select("topic", "partition", "offset", "value"))
         .select("topic", "partition", "offset", "value", charge_reason(F.col("obj")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    return distinct_records(out).select("partition", "offset", "value", "reason")
+    return (distinct_records(out) if dedup else out).select("partition", "offset", "value", "reason")
 
 
 def dead_letter_summary(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:

@@ -130,7 +130,7 @@ class ChargeTable:
         prior = self.current(before=batch_id, days=days).join(touched, "ROW1", "left_semi")
         merged = merge_charge_totals(prior, totals).join(touched, "ROW1", "left_semi")
         self.log.write(merged, batch_id)
-        dead = rec.dead_letters(records).select(
+        dead = rec.dead_letters(records, dedup=False).select(
             F.col("partition").cast("string"), F.col("offset").cast("string"), "value", "reason"
         )
         self.dead_letter.write(dead, batch_id)
