@@ -56,6 +56,11 @@ def test_charge_stream_equals_batch_job(spark, split_topic, dedup):
     # Keys touched by more than one batch exist, so the cross-batch merge is exercised.
     per_key = table.log.read().groupBy("ROW1").count().where("count > 1").count()
     assert per_key > 0
+    # Every refused record is quarantined exactly once, with the first reason that applies.
+    dead = rows_of(table.dead_letter.read())
+    want = brute.dead_letter(rows_of(read_event_lines(spark, d)))
+    assert len(dead) == len(want)
+    assert {(int(r["partition"]), int(r["offset"])): r["reason"] for r in dead} == want
 
 
 def test_replayed_batch_and_restart_change_nothing(spark, split_topic):
