@@ -25,7 +25,8 @@ def daily_revenue_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.daily_kpis(_events(spark, tables_dir))
+    # Only activity and charge events count; naming them lets the scan skip parsing the rest.
+    return an.daily_kpis(_events(spark, tables_dir, opers=["log", "opcharge"]))
 
 
 def approx_daily_paying_users(spark: SparkSession, tables_dir: str) -> DataFrame:
