@@ -17,6 +17,7 @@ from chargestream.functions.timetext import (
     first_token,
     is_event_time,
     text_date,
+    utc_date,
     utc_epoch_seconds,
     utc_timestamp,
 )
@@ -46,6 +47,7 @@ __all__ = [
     "strict_int",
     "strict_long",
     "text_date",
+    "utc_date",
     "user_key",
     "user_part",
     "utc_epoch_seconds",

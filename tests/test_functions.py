@@ -125,3 +125,19 @@ def test_oper_prefilter_keeps_escaped_and_quoted_charges(spark):
     lines = spark.createDataFrame(rows, "topic string, partition int, offset long, kafka_ts timestamp, key string, value string")
     got = sorted(r.usid for r in charge_records(lines).select("usid").collect())
     assert got == ["u1", "u2", "u3"]
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from chargestream.functions import utc_date
+
+    df = spark.sql(
+        "SELECT TIMESTAMP_LTZ'2026-03-01 23:30:00 UTC' AS t UNION ALL SELECT TIMESTAMP_LTZ'2026-03-02 00:30:00 UTC'"
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = sorted(r.d for r in df.select(utc_date("t").alias("d")).collect())
+            assert got == [dt.date(2026, 3, 1), dt.date(2026, 3, 2)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
