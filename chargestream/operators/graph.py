@@ -1,19 +1,19 @@
-"""Connected components of users linked by shared attribute values.
-
-Users and attribute values (``device:<id>``, ``account:<name>``) form a
-bipartite graph.  Components are found by min-label propagation, all as
-DataFrame joins and aggregates:
-
-1. each user starts with its own key as label;
-2. each attribute takes the smallest label of its users;
-3. each user takes the smallest label of its attributes (and its own);
-4. repeat until no label changes.
-
-The loop runs on the driver, but every step is a distributed job; only the
-number of changed labels comes back.  Lineage is cut every few rounds with
-``checkpoint()`` into the cluster's checkpoint directory.  A hot attribute
-(one device shared by very many users) is a skewed join key; AQE's skew-join
-handling splits it.
+"""Connected components as DataFrame joins and aggregates.
+
+``connected_components`` alternates two steps until the edges stop changing
+(Kiveris et al., "Connected Components in MapReduce and Beyond"):
+
+* large star: every node hands its larger neighbours to the smallest node it
+  knows;
+* small star: every node hands its smaller neighbours, and itself, to the
+  smallest of them.
+
+Both keep the components and pull nodes towards the smallest one, so the
+number of rounds grows with the logarithm of the longest chain, and there is
+no limit on it.  Each round is stored in the shared checkpoint folder; only a
+count and a checksum of the edges reach the driver.  A hub with very many
+edges is a skewed join key, which adaptive execution splits; its minimum is
+aggregated before the shuffle.
 """
 
 from __future__ import annotations
@@ -21,32 +21,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargestream.scratch import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.min("dst").alias("low")).withColumn("low", F.least("low", "src"))
+    return both.join(low, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    low = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(low, "src").where(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(low.withColumnRenamed("low", "dst"))
 
-def components(edges: DataFrame, users: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node on an edge; ``component`` is its smallest reachable node.
+
+    The first two columns of ``edges`` are the ends of undirected links.
+    NULL ends, self links and repeated links are ignored.
+    """
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    current = stored(
+        edges.where(a != b).select(F.greatest(a, b).alias("src"), F.least(a, b).alias("dst")).distinct(), "edges"
+    )
+    seen = None
+    while True:
+        mark = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if mark == seen or mark[0] == 0:
+            break
+        seen = mark
+        current = stored(_small_star(_large_star(current).distinct()).distinct(), "edges")
+    roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+
+
+def components(edges: DataFrame, users: DataFrame) -> DataFrame:
     """Label every user with the smallest user key of its component.
 
-    ``edges``: ``user, attr`` (no NULLs); ``users``: ``user`` (all users,
-    including those without edges).  Returns ``user, label``.
+    ``edges``: ``user, attr`` (no NULLs), users who share an attribute value
+    are linked; ``users``: ``user`` (all users, including those without
+    edges).  Returns ``user, label``.
     """
     edges = edges.select("user", "attr").distinct()
-    labels = users.select("user").distinct().withColumn("label", F.col("user"))
-    for i in range(max_rounds):
-        attr_label = edges.join(labels, "user").groupBy("attr").agg(F.min("label").alias("a_label"))
-        proposed = edges.join(attr_label, "attr").groupBy("user").agg(F.min("a_label").alias("p_label"))
-        new = labels.join(proposed, "user", "left").select(
-            "user",
-            "label",
-            F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("new_label"),
-        )
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        changed = new.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = new.select("user", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+    first = edges.groupBy("attr").agg(F.min("user").alias("first"))
+    labels = connected_components(edges.join(first, "attr").select("user", "first"))
+    return (
+        users.select("user")
+        .distinct()
+        .join(labels.withColumnRenamed("node", "user"), "user", "left")
+        .select("user", F.coalesce("component", "user").alias("label"))
+    )
 
 
 def group_sizes(labels: DataFrame) -> DataFrame:
