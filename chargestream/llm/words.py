@@ -24,7 +24,7 @@ BLANK[[9, 10, 11, 12, 13, 32]] = True
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the offsets of its rows; NULL counts as empty."""
-    column = pa.compute.fill_null(column, "").cast(pa.large_string())
+    column = column.fill_null("").cast(pa.large_string())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
