@@ -26,52 +26,66 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chargestream.llm.words import LOWER
 from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 END = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 
 
-class _Words(dict):
-    """Token ids of each blank-separated word as little-endian bytes, filled on demand."""
+_WORDS: dict[str, dict[bytes, bytes]] = {}  # by vocabulary; lives as long as the Python worker
 
-    def __init__(self, tokenizer, dtype: str):
-        super().__init__()
-        self.tokenizer, self.dtype = tokenizer, dtype
 
-    def learn(self, words: set[str]) -> None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = [w for w in words if w not in self]
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(code.ids, self.dtype).tobytes()
+def _encoded(words: set[bytes], tokenizer, dtype: str, known: dict[bytes, bytes]) -> dict[bytes, bytes]:
+    """Token ids of each word as little-endian bytes.
+
+    A comma or full stop after a letter is a token of its own, so such words
+    are put together from their parts.  ``known`` keeps the first words seen,
+    which are mostly the frequent ones.
+    """
+    ends = lambda w: w[-1:] in (b",", b".") and w[-2:-1].isalpha()
+    wanted = {w[:-1] if ends(w) else w for w in words} | {b",", b"."}
+    out = {w: known[w] for w in wanted if w in known}
+    new = [w for w in wanted if w not in out]
+    for lo in range(0, len(new), 2000):
+        part = new[lo : lo + 2000]
+        codes = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+        out.update((w, np.array(c.ids, dtype).tobytes()) for w, c in zip(part, codes, strict=True))
+    for w in new[: max(0, CACHED_WORDS - len(known))]:
+        known[w] = out[w]
+    for w in words:
+        if w not in out:
+            out[w] = out[w[:-1]] + out[w[-1:]]
+    return out
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, width: int) -> DataFrame:
     """Tokenise and store: one row per piece with its ids, ``part`` and ``nth``.
 
-    The tokenizer must treat words between blanks independently, as one that
-    drops white space does; each distinct word is then encoded once per task.
+    The tokenizer must drop white space and lower-case letters; words between
+    blanks are then independent of each other, and most are encoded once.
     ``nth`` numbers a task's pieces of equal length.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = file.read()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary)
         dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        known, end = _Words(tokenizer, dtype), np.array([END], dtype).tobytes()
+        known, end = _WORDS.setdefault(vocabulary, {}), np.array([END], dtype).tobytes()
         part, seen = TaskContext.get().partitionId(), np.zeros(width + 1, np.int64)
         for b in batches:
             for lo in range(0, b.num_rows, 500):
                 at, start, total, ids, nth = [], [], [], [], []
-                words = [(t or "").replace("\n", " ").split(" ") for t in b.column(1).slice(lo, 500).to_pylist()]
-                known.learn(set().union(*words))
+                texts = b.column(1).slice(lo, 500).cast(pa.binary()).to_pylist()
+                words = [(t or b"").translate(LOWER.tobytes()).replace(b"\n", b" ").split(b" ") for t in texts]
+                codes = _encoded(set().union(*words), tokenizer, dtype, known)
                 for i, own in enumerate(words):
-                    data = b"".join(map(known.__getitem__, own)) + end
+                    data = b"".join(map(codes.__getitem__, own)) + end
                     n = len(data) // len(end)
                     for s in range(0, n, width):
                         ids.append(data[s * len(end) : (s + width) * len(end)])

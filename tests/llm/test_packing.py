@@ -9,7 +9,7 @@ from chargestream.llm import packing
 
 # Made-up documents: odd blanks and letters, ties, repeated rows, and one far longer than a sequence.
 DOCS = [(i, f"Some words, number {i % 7}. " * (i * 13 % 90)) for i in range(150)]
-DOCS += [(200, None), (201, ""), (202, " \n\t\x1c a\x85b　c  é ́x I'll 12ab"), (203, "Grün 日本 " * 9000), (7, DOCS[7][1])]
+DOCS += [(200, None), (201, ""), (202, " \n\t\x1c a\x85b　c  é ́x I'll 12ab, a., b,. É, x.́ Ab's. ,,"), (203, "Grün 日本 " * 9000), (7, DOCS[7][1])]
 
 
 def test_histogram_is_covered_exactly():
