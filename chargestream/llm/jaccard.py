@@ -212,6 +212,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each group; of rows with one ``doc_id``, one stays."""
+    groups = stored(similar_groups(docs), "groups")
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-copies among all documents: five-word shingles, 80 % in common."""
     return similar_groups(read_table(spark, tables_dir, "documents"))

@@ -112,7 +112,8 @@ def identify(rows: DataFrame, languages: Sequence[str] = LANGUAGES, least: float
     """
     table = learn_trigrams(rows, languages)
     priors = stored(host_priors(rows, languages), "host-priors")  # its true size decides how it is joined
-    rows = rows.withColumn("_text", text_evidence(table, "text"))
+    short = F.octet_length(F.coalesce("text", F.lit(""))) < 3
+    rows = rows.withColumns({"_text": text_evidence(table, "text"), "_short": short})
     rows = rows.join(priors, F.col("host").eqNullSafe(F.col("_host")) & F.col("suffix").eqNullSafe(F.col("_suffix")), "left")
     own = lambda x: F.coalesce((F.col("declared") == x).cast("double"), F.lit(0.0))
     others = F.greatest(F.aggregate("_seen", F.lit(0.0), lambda a, b: a + b) - F.col("declared").isin(*languages).cast("double"), F.lit(0.0))
@@ -122,7 +123,7 @@ def identify(rows: DataFrame, languages: Sequence[str] = LANGUAGES, least: float
         told = F.when(F.col("declared").isin(*languages), F.when(F.col("declared") == x, DECLARED_RIGHT).otherwise((1 - DECLARED_RIGHT) / len(languages)))
         weights.append(F.col("_text")[i] + F.log(found) + F.log(F.coalesce(told, F.lit(1.0))))
     nothing = F.col("_text")[len(languages)] + F.log(F.lit(0.01))
-    nothing = F.when(F.octet_length(F.coalesce("text", F.lit(""))) < 3, 1000.0).otherwise(nothing)
+    nothing = F.when(F.col("_short"), 1000.0).otherwise(nothing)
     names = [*languages, "und"]
     rows = rows.withColumn("_all", F.array(*weights, nothing))
     rows = rows.withColumn("_best", F.array_max("_all"))
@@ -130,7 +131,7 @@ def identify(rows: DataFrame, languages: Sequence[str] = LANGUAGES, least: float
     language = F.array(*map(F.lit, names))[F.array_position("_all", F.col("_best")).cast("int") - 1]
     rows = rows.withColumns({"language": language, "confidence": 1 / shares})
     rows = rows.withColumn("accepted", (F.col("language") != "und") & (F.col("confidence") >= least))
-    return rows.drop("_text", "_host", "_suffix", "_seen", "_prior", "_all", "_best")
+    return rows.drop("_text", "_short", "_host", "_suffix", "_seen", "_prior", "_all", "_best")
 
 
 def declared_code(code: Column) -> Column:
@@ -148,12 +149,20 @@ def page_rows(pages: DataFrame) -> DataFrame:
 
 
 def document_rows(docs: DataFrame) -> DataFrame:
-    """The columns of ``documents`` and their evidence; a source stands for the host and has no suffix."""
-    return docs.select("*", declared_code(F.col("lang")).alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"))
+    """``doc_id`` and the evidence in documents; a source stands for the host and has no suffix."""
+    return docs.select("doc_id", "text", declared_code(F.col("lang")).alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"))
+
+
+def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The documents whose language is accepted, with the columns they have."""
+    own = {c: f"_{i}" for i, c in enumerate(docs.columns)}  # no column of ``docs`` can clash
+    evidence = {"text": F.col(own[text]), "declared": declared_code(F.col(own[lang])), "host": F.col(own[source]), "suffix": F.lit(None).cast("string")}
+    known = identify(docs.toDF(*own.values()).withColumns(evidence)).where("accepted")
+    return known.select(*[F.col(new).alias(c) for c, new in own.items()])
 
 
 def corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every raw page and every document, found with one model."""
-    docs = document_rows(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "declared", "host", "suffix")
+    docs = document_rows(read_table(spark, tables_dir, "documents"))
     rows = docs.unionByName(page_rows(read_table(spark, tables_dir, "pages")), allowMissingColumns=True)
     return identify(rows).select("doc_id", "page_id", "language", "confidence", "accepted")

@@ -118,19 +118,20 @@ def mix(
     return rows.withColumn("takes", takes).drop("_before", "_of", "_take", "_blocks", "_step", "_bounds")
 
 
-def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row for each time a document is taken.
 
     Rows lie by output shard, shuffled inside it.  A text that is taken in
     part ends after the last word taken.
     """
-    taken = mix(docs, text=text, **options).withColumn("_take", F.explode("takes"))
-    words = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    part = F.array_join(F.slice(words, F.lit(1), F.col("_take.words").cast("int")), "")
-    cut = F.when(F.col("_take.words") < F.col("size"), part).otherwise(F.col(text))
-    rows = taken.withColumns({"_text": cut, "_shard": F.col("_take.shard"), "_place": F.col("_take.place")})
-    rows = rows.repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place")
-    return rows.select(*[F.col("_text").alias(text) if c == text else F.col(c) for c in docs.columns])
+    own = {c: f"_{i}" for i, c in enumerate(docs.columns)}  # no column of ``docs`` can clash
+    taken = mix(docs.toDF(*own.values()), own[key], own[text], own[source], **options).withColumn("take", F.explode("takes"))
+    words = F.regexp_extract_all(F.col(own[text]), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    part = F.array_join(F.slice(words, F.lit(1), F.col("take.words").cast("int")), "")
+    rows = taken.withColumn(own[text], F.when(F.col("take.words") < F.col("size"), part).otherwise(F.col(own[text])))
+    rows = rows.select(*own.values(), F.col("take.shard").alias("shard"), F.col("take.place").alias("place"))
+    rows = rows.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
+    return rows.select(*[F.col(new).alias(c) for c, new in own.items()])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
