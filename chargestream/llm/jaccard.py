@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargestream.llm.words import distinct_shingles, mix
@@ -34,7 +34,7 @@ from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 FREQUENCY_BITS = 18
-MAP_BITS = 23
+MAP_BITS = 26
 FIRST_PIVOTS, MORE_PIVOTS = 2, 16
 
 
@@ -96,25 +96,41 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent: int)
     return docs.select("doc_id", "text").mapInArrow(prefix, f"doc_id {kind}, n long, variant long, prefix_id long, prefix array<long>")
 
 
+def _bit(column: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(column), 64 - MAP_BITS) + 1
+
+
+def _bit_map(rows: DataFrame, column: str) -> np.ndarray:
+    """A bit for each value of the column, in a map of fixed size; ``_marked`` reads it."""
+    blocks = rows.groupBy(F.bitmap_bucket_number(_bit(column)).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(_bit(column))).alias("bits")
+    )
+    bits = np.zeros(1 << MAP_BITS - 3, np.uint8)
+    for r in blocks.collect():  # blocks count from 1 and have 4096 bytes
+        bits[(r.block - 1) * len(r.bits) :][: len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    return bits
+
+
+def _marked(bits: np.ndarray, column: pa.Array) -> pa.Array:
+    at = column.to_numpy() - 1
+    return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+
 def _candidate_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``variant, shingles`` of the wanted documents (``doc_id, variant``).
 
-    A bit map of fixed size tells each task which texts may be wanted, so that
-    no text is shuffled; the join that follows is exact.
+    A bit map tells each task which texts may be wanted, so that no text is
+    shuffled; the join that follows is exact.  Sets are kept as sorted 32-bit
+    hashes.
     """
-    bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MAP_BITS) + 1
-    blocks = wanted.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    marked = np.zeros((1 << MAP_BITS) + 1, bool)
-    for r in blocks.collect():  # blocks count from 1; each has 32768 bits
-        bits = np.unpackbits(np.frombuffer(r.bits, np.uint8), bitorder="little")
-        marked[(r.block - 1) * len(bits) + 1 :][: len(bits)] = bits
+    bits = _bit_map(wanted, "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            b = b.filter(pa.array(marked[b.column(2).to_numpy()]))
+            b = b.filter(_marked(bits, b.column(2)))
             for lo in range(0, b.num_rows, 1000):
                 part = b.slice(lo, 1000)
-                found = [(i, _variant(own), own.tobytes()) for i, own in _rows(part.column(1), width)]
+                found = [(i, _variant(own), (own >> np.uint64(32)).astype(np.uint32).tobytes()) for i, own in _rows(part.column(1), width)]
                 at, variant, shingles = zip(*found, strict=True) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(at, pa.int64())), pa.array(variant, pa.int64()), pa.array(shingles, pa.binary())],
@@ -122,7 +138,7 @@ def _candidate_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame
                 )
 
     kind = dict(docs.dtypes)["doc_id"]
-    found = docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(sets, f"doc_id {kind}, variant long, shingles binary")
+    found = docs.select("doc_id", "text", _bit("doc_id").alias("bit")).mapInArrow(sets, f"doc_id {kind}, variant long, shingles binary")
     return found.join(wanted, ["doc_id", "variant"]).select("variant", "shingles")
 
 
@@ -133,7 +149,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for b in batches:
             keep = []
             for x, y in zip(b.column(2), b.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
                 both = np.sort(np.concatenate((x, y)), kind="stable")
                 same = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * same >= percent * (len(both) - same))
@@ -151,10 +167,17 @@ def _shared_shingles(prefixes: DataFrame) -> DataFrame:
     variants under it.  A group's own number stands for a shingle that all of
     its variants share.
     """
-    groups = prefixes.where("n > 0").groupBy("prefix_id").agg(F.min("doc_id").alias("doc_id"))
-    first = prefixes.join(groups, ["prefix_id", "doc_id"], "left_semi")
-    tokens = first.select("prefix_id", "n", F.posexplode("prefix").alias("at", "token"))
+    tokens = prefixes.select("prefix_id", "n", F.posexplode("prefix").alias("at", "token"))
     several = tokens.groupBy("token").agg((F.min("prefix_id") < F.max("prefix_id")).alias("several")).where("several")
+    several = stored(several.select("token"), "shared-tokens")
+    bits = _bit_map(several, "token")
+
+    def drop_lone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.select([0, 1, 2, 3]).filter(_marked(bits, b.column(4)))
+
+    tokens = tokens.select("prefix_id", "n", "at", "token", _bit("token").alias("bit"))
+    tokens = tokens.mapInArrow(drop_lone, "prefix_id long, n long, at int, token long").distinct()
     kept = tokens.join(several, "token", "left_semi")
     variants = prefixes.where("n > 0").select("prefix_id", "variant").distinct()
     inside = prefixes.where("n > 0").select(F.col("prefix_id").alias("token"), "variant", "n", F.lit(0).alias("at"))
