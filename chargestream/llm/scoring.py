@@ -31,8 +31,8 @@ from chargestream.sources import read_table
 
 END = np.uint64(0x1D8E4E27C47D124F)
 PRIOR, DISCOUNT = 300.0, 0.8
-SHARD_TOKENS = 3_000_000
-BLOCK_DOCS = 4000
+SHARD_TOKENS = 1_500_000
+BLOCK_DOCS = 2000
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,9 +111,10 @@ def _score_shard(total: int, hot: dict[int, int]):
     counts_of = np.array([hot[int(w)] for w in frequent], np.int64)
 
     def score(rows: pa.Table) -> pa.Table:
-        texts = [r for r in rows.to_pylist() if r["ids"] is None]
+        rows = rows.to_pylist()
+        texts = [r for r in rows if r["ids"] is None]
         load = lambda name, kind: [np.frombuffer(r[name], kind) for r in texts]
-        out = [(r["block"], 0, None, None, r["ids"], r["before"]) for r in rows.to_pylist() if r["ids"] is not None]
+        out = [(r["block"], 0, None, None, r["ids"], r["before"]) for r in rows if r["ids"] is not None]
         if texts:
             words = np.concatenate([np.repeat(w, t) for w, t in zip(load("words", np.uint64), load("times", np.uint32), strict=True)])
             before, docs = np.concatenate(load("before", np.uint32)), load("docs", np.uint16)
