@@ -31,7 +31,7 @@ from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 END = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 
 
 _WORDS: dict[str, dict[bytes, bytes]] = {}  # by vocabulary; lives as long as the Python worker
