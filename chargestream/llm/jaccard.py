@@ -193,8 +193,7 @@ def similar_variants(docs: DataFrame, prefixes: DataFrame, width: int, percent:
     wanted = entries.select("variant").distinct().join(prefixes.groupBy("variant").agg(F.min("doc_id").alias("doc_id")), "variant")
     sets = stored(_candidate_sets(docs, stored(wanted, "wanted"), width), "shingle-sets")
     largest = entries.agg(F.max("size")).first()[0] or 0
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    components = connected_components(links)
+    components = docs.sparkSession.createDataFrame([], "node long, component long")
     done, pivots = 0, FIRST_PIVOTS
     while done < largest:
         # The same variants are pivots under all shingles, as far as possible: a hash of the variant decides.
@@ -205,14 +204,15 @@ def similar_variants(docs: DataFrame, prefixes: DataFrame, width: int, percent:
         now = stored(now.join(open_, "token", "left_semi"), "open-shingles")
         if now.isEmpty():
             break
+        entries = now.drop("component", "turn")  # components only grow, so the others need no further look
         p, x = now.where((F.col("turn") >= done) & (F.col("turn") < pivots)).alias("p"), now.alias("x")
         low, high = F.least("p.n", "x.n"), F.greatest("p.n", "x.n")
         possible = F.least(F.col("p.n") - F.col("p.at"), F.col("x.n") - F.col("x.at"))  # shared shingles at most
         close = (100 * low >= percent * high) & ((100 + percent) * possible >= percent * (low + high))
         pairs = p.join(x, (F.col("p.token") == F.col("x.token")) & (F.col("p.component") != F.col("x.component")) & close)
         pairs = pairs.select(F.least("p.variant", "x.variant").alias("a"), F.greatest("p.variant", "x.variant").alias("b")).distinct()
-        links = stored(links.union(_verified(pairs, sets, percent)), "links")
-        components = connected_components(links)
+        links = components.union(_verified(pairs, sets, percent))
+        components = stored(connected_components(links), "components")
         done, pivots = pivots, pivots * MORE_PIVOTS
     return components
 
