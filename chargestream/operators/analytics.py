@@ -132,7 +132,7 @@ def price_point_mix(charges: DataFrame) -> DataFrame:
 def level_progress(events: DataFrame) -> DataFrame:
     """Per user and day: min and max level, gain from the earliest to the latest record, count."""
     lv = events.withColumn(
-        "level", F.when(F.col("level_text").rlike(r"^[0-9]+$"), F.col("level_text").try_cast("int"))
+        "level", F.when(F.col("level_text").rlike(r"\A[0-9]+\z"), F.col("level_text").try_cast("int"))
     ).where(F.col("level").isNotNull())
     return _with_user(lv).groupBy("user_key", "stat_date").agg(
         F.min("level").alias("min_level"),

@@ -32,24 +32,23 @@ def with_charge_key(records: DataFrame) -> DataFrame:
 
 
 def daily_totals(records: DataFrame) -> DataFrame:
-    """One row per gid, sid, usid and day.
+    """One row per row key: user key text and day.  Ids that spell the same key are one user.
 
     Columns: ROW1, gid, sid, usid, stat_date, sumcharge (bigint),
     maxchargetime, n_charges, deviceId, optime and charge of the latest record
     (``last_optime``, ``last_charge``).
     """
-    agg = records.groupBy("gid", "sid", "usid", "stat_date").agg(
+    agg = records.groupBy(user_key("gid", "sid", "usid").alias("user"), "stat_date").agg(
         F.sum(F.col("charge").cast("bigint")).alias("sumcharge"),
         F.max("optime").alias("maxchargetime"),
         F.count(F.lit(1)).alias("n_charges"),
-        F.max_by(F.struct("deviceId", "optime", "charge"), latest_order()).alias("latest"),
+        F.max_by(F.struct("deviceId", "optime", "charge", "gid", "sid", "usid"), latest_order()).alias("latest"),
     )
-    user = user_key("gid", "sid", "usid")
     return agg.select(
-        salted_row_key(user, charge_key(user, F.date_format("stat_date", "yyyy-MM-dd"))).alias("ROW1"),
-        "gid",
-        "sid",
-        "usid",
+        salted_row_key("user", charge_key("user", F.date_format("stat_date", "yyyy-MM-dd"))).alias("ROW1"),
+        "latest.gid",
+        "latest.sid",
+        "latest.usid",
         "stat_date",
         "sumcharge",
         "maxchargetime",

@@ -6,25 +6,22 @@ decides whether to collect, write or stream them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargestream.operators.catalog import require_name
 
 
-def _first_of_each_name(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Rename columns positionally so that the first column of each name keeps it; later repeats are dropped."""
-    names = df.columns
-    seen: set[str] = set()
-    tmp, keep = [], []
-    for i, n in enumerate(names):
-        t = f"_c{i}"
-        tmp.append(t)
-        if n not in seen:
-            seen.add(n)
-            keep.append((t, n))
-    renamed = df.toDF(*tmp)
-    return renamed.select(*[F.col(t).alias(n) for t, n in keep]), [n for _, n in keep]
+def _texts(df: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Columns renamed by position, and the text of the first column of each name beside that name.
+
+    Any name works this way, also one with a dot or one that differs from
+    another only in case.
+    """
+    places: dict[str, int] = {}
+    for i, name in enumerate(df.columns):
+        places.setdefault(name, i)
+    return df.toDF(*[f"_c{i}" for i in range(len(df.columns))]), [(n, F.col(f"_c{i}").cast("string")) for n, i in places.items()]
 
 
 def run_sql(spark: SparkSession, sql: str | None) -> DataFrame:
@@ -34,18 +31,15 @@ def run_sql(spark: SparkSession, sql: str | None) -> DataFrame:
 
 def json_rows(result: DataFrame) -> DataFrame:
     """Each row as one JSON object of text values; NULLs omitted; a repeated name keeps its first value."""
-    df, names = _first_of_each_name(result)
-    texts = [F.col(n).cast("string").alias(n) for n in names]
-    return df.select(F.to_json(F.struct(*texts), {"ignoreNullFields": "true"}).alias("json"))
+    df, texts = _texts(result)
+    row = F.struct(*[text.alias(name) for name, text in texts])
+    return df.select(F.to_json(row, {"ignoreNullFields": "true"}).alias("json"))
 
 
 def map_rows(result: DataFrame) -> DataFrame:
     """Each row as a map from column label to text; NULL values kept; a repeated label keeps its first column."""
-    df, names = _first_of_each_name(result)
-    pairs = []
-    for n in names:
-        pairs += [F.lit(n), F.col(n).cast("string")]
-    return df.select(F.create_map(*pairs).alias("row"))
+    df, texts = _texts(result)
+    return df.select(F.create_map(*[x for name, text in texts for x in (F.lit(name), text)]).alias("row"))
 
 
 def run_statement(spark: SparkSession, kind: str, sql: str, table_name: str | None = None) -> DataFrame:

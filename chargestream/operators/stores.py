@@ -19,13 +19,12 @@ def activity_daily(records: DataFrame) -> DataFrame:
     ``records`` are :func:`records.typed_events` rows (``level_text`` is the raw level).
     """
     df = records.withColumn("level", F.col("level_text"))
-    agg = df.groupBy("gid", "sid", "usid", "stat_date").agg(
+    agg = df.groupBy(user_key("gid", "sid", "usid").alias("user"), "stat_date").agg(
         F.max_by(F.struct(*ACTIVITY_ATTRS, "optime"), latest_order()).alias("l"),
         F.count(F.lit(1)).alias("n_events"),
     )
-    user = user_key("gid", "sid", "usid")
     return agg.select(
-        salted_row_key(user, charge_key(user, F.date_format("stat_date", "yyyy-MM-dd"))).alias("ROW1"),
+        salted_row_key("user", charge_key("user", F.date_format("stat_date", "yyyy-MM-dd"))).alias("ROW1"),
         *[F.col(f"l.{a}").alias(a) for a in ACTIVITY_ATTRS],
         F.col("l.optime").alias("optime"),
         "n_events",
@@ -34,13 +33,13 @@ def activity_daily(records: DataFrame) -> DataFrame:
 
 def reg_summary(records: DataFrame) -> DataFrame:
     """One row per user from registration records: first and latest time, attributes of the latest."""
-    agg = records.groupBy("gid", "sid", "usid").agg(
+    agg = records.groupBy(user_key("gid", "sid", "usid").alias("user")).agg(
         F.min("optime").alias("optime"),
         F.max("optime").alias("maxregtime"),
         F.max_by(F.struct(*REG_ATTRS), latest_order()).alias("r"),
     )
     return agg.select(
-        salted_row_key(user_key("gid", "sid", "usid")).alias("ROW1"),
+        salted_row_key("user").alias("ROW1"),
         "maxregtime",
         *[F.col(f"r.{a}").alias(a) for a in REG_ATTRS],
         "optime",

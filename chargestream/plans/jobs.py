@@ -20,8 +20,10 @@ from chargestream.operators import keyed
 from chargestream.operators import records as rec
 from chargestream.operators.report import wide_report
 from chargestream.plans import stores as store_plans
+from chargestream.plans.report import wide_report_from_events
 from chargestream.plans.versions import VersionedTable, work_root
 from chargestream.schemas import ACTIVE_COLUMNS, CHARGE_COLUMNS, WIDE_TABLE_SCHEMA
+from chargestream.scratch import nothing_there
 from chargestream.sources import read_event_lines, read_table
 
 CHARGE_OUTPUT_COLUMNS = list(CHARGE_COLUMNS)
@@ -100,11 +102,33 @@ def active_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_delete(spark: SparkSession, before: DataFrame, after: DataFrame, out_root: str) -> tuple[DataFrame, int]:
-    """Publish ``after`` as the new table version; returns it and the number of deleted rows."""
+    """Publish ``after`` as the new table version; returns it and the number of deleted rows.
+
+    The number is also kept, under the same version, in ``deleted_rows``.
+    """
     table = VersionedTable(spark, f"{out_root}/charge_table")
     v = table.publish(after)
     published = table.read(v)
-    return published, before.count() - published.count()
+    deleted = before.count() - published.count()
+    VersionedTable(spark, f"{out_root}/deleted_rows").publish(spark.createDataFrame([(deleted,)], "deleted long"), v)
+    return published, deleted
+
+
+def delete_before_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish charge_store without the rows of days before the cutoff."""
+    before = read_table(spark, tables_dir, "charge_store")
+    return run_delete(spark, before, store_plans.delete_by_predicate(spark, tables_dir), work_root(spark))[0]
+
+
+def delete_account_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish charge_store without the rows of the load-test account's users."""
+    before = read_table(spark, tables_dir, "charge_store")
+    return run_delete(spark, before, store_plans.delete_by_keys(spark, tables_dir), work_root(spark))[0]
+
+
+def wide_report_from_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the wide report from the topic alone and upsert it into the report table."""
+    return run_wide_report(spark, wide_report_from_events(spark, tables_dir), work_root(spark))
 
 
 def run_wide_report(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:
@@ -181,9 +205,11 @@ def append_new_records(spark: SparkSession, df: DataFrame, path: str, partition_
                 .select(*rec.RECORD_ID, partition_by)
             )
             new = df.join(existing, [*rec.RECORD_ID, partition_by], "left_anti")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_there(error):
+                raise
             new = df
-        new.write.mode("append").partitionBy(partition_by).parquet(path)
+        new.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
     finally:
         df.unpersist()
 
@@ -208,7 +234,7 @@ TYPED_COLUMNS = [
 def typed_event_table(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
     """Write every usable marked event as a typed row partitioned by event day; quarantine the rest."""
     ev = rec.typed_events(lines).withColumn(
-        "level", F.when(F.col("level_text").rlike(r"^[0-9]+$"), F.col("level_text").try_cast("int"))
+        "level", F.when(F.col("level_text").rlike(r"\A[0-9]+\z"), F.col("level_text").try_cast("int"))
     )
     append_new_records(spark, ev.select("topic", *TYPED_COLUMNS), f"{out_root}/typed_events", "stat_date")
     append_new_records(spark, typed_rejects(lines), f"{out_root}/typed_rejects", "reason")

@@ -43,6 +43,9 @@ def sql_map_rows(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_MAP_SQ
     return rows.map_rows(rows.run_sql(spark, sql))
 
 
-def run_statement(spark: SparkSession, tables_dir: str, kind: str = "select", sql: str = DEFAULT_STATEMENT_SQL) -> DataFrame:
+def run_statement(
+    spark: SparkSession, tables_dir: str, kind: str = "select", sql: str = DEFAULT_STATEMENT_SQL, table_name: str | None = None
+) -> DataFrame:
+    """Run a select over the stores, or create ``table_name`` by ``sql`` unless it exists."""
     register_stores(spark, tables_dir)
-    return rows.run_statement(spark, kind, sql)
+    return rows.run_statement(spark, kind, sql, table_name)

@@ -10,6 +10,7 @@ output table.  Outputs and checkpoints go to a fresh folder under
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargestream.plans.versions import work_root
@@ -101,7 +102,8 @@ def event_route_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark)
     q = agg.route_split(_stream(spark, tables_dir), f"{root}/routes", f"{root}/checkpoint", available_now=True)
     run_to_end(q)
-    return spark.read.parquet(f"{root}/routes").select("partition", "offset", "kafka_ts", "value", "route")
+    route = F.coalesce("route", F.lit("")).alias("route")  # a folder's empty name is read back as NULL
+    return spark.read.parquet(f"{root}/routes").select("partition", "offset", "kafka_ts", "value", route)
 
 
 def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

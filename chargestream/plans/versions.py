@@ -8,9 +8,9 @@ shared storage):
   data job has committed.
 
 Readers take the highest committed version, so a half-written version is
-never visible.  Writing version N again (a retried run) overwrites its data
-before re-marking it, so a retry is idempotent.  Versions are never written
-in place: a new version is computed from an older one and written beside it.
+never visible.  A retried run replaces the data of a version that was not
+committed; a committed version is never written again.  New versions are
+computed from older ones and written beside them.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargestream.scratch import nothing_there
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -39,10 +41,15 @@ class VersionedTable:
     def latest_version(self) -> int | None:
         try:
             commits = self.spark.read.parquet(self.commits_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_there(error):
+                raise
             return None
         return commits.agg(F.max("version")).first()[0]
 
+    def committed(self, version: int) -> bool:
+        return self.exists() and not self.spark.read.parquet(self.commits_path).where(F.col("version") == version).isEmpty()
+
     def exists(self) -> bool:
         return self.latest_version() is not None
 
@@ -56,10 +63,16 @@ class VersionedTable:
         return self.spark.read.parquet(self.data_path(v))
 
     def publish(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a new version and mark it committed; returns the version number."""
+        """Write ``df`` as a new version and mark it committed; returns the version number.
+
+        A version that is committed already stays as it is: its readers may
+        include ``df`` itself.
+        """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
+        elif self.committed(version):
+            return version
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +22,11 @@ def scratch_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed only because its folder is absent or holds no files yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return it as read back."""
     path = f"{scratch_root(df.sparkSession)}/scratch/{name}-{uuid.uuid4().hex}"

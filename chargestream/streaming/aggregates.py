@@ -9,7 +9,7 @@ is asked for (:func:`hourly_charge_windows`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -93,11 +93,16 @@ HOURLY_USER_SCHEMA = StructType(
 )
 
 
+def utc_hour(time: str) -> Column:
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+
+
 def hourly_active_users(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds", dedup=True):
     """Per gid, event hour and user: record counts kept in state (late records included)."""
     ev = rec.typed_events(deduplicated(stream, dedup), dedup=False)
     agg = ev.groupBy(
-        "gid", F.date_trunc("hour", "event_time").alias("hour"), user_key("gid", "sid", "usid").alias("user_key")
+        "gid", utc_hour("event_time").alias("hour"), user_key("gid", "sid", "usid").alias("user_key")
     ).agg(F.count(F.lit(1)).alias("n"))
     log = ChangeLog(spark, log_path, HOURLY_USER_SCHEMA)
     return _start(agg, foreach_batch_to(log), checkpoint, available_now, trigger), log
@@ -119,7 +124,7 @@ HOT_KEY_SCHEMA = StructType(
 def hot_keys(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds", dedup=True):
     """Per arrival hour and message key: record counts kept in state."""
     d = deduplicated(stream, dedup).where(F.col("key").isNotNull())
-    agg = d.groupBy(F.date_trunc("hour", "kafka_ts").alias("hour"), "key").agg(F.count(F.lit(1)).alias("n"))
+    agg = d.groupBy(utc_hour("kafka_ts").alias("hour"), "key").agg(F.count(F.lit(1)).alias("n"))
     log = ChangeLog(spark, log_path, HOT_KEY_SCHEMA)
     return _start(agg, foreach_batch_to(log), checkpoint, available_now, trigger), log
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from chargestream.scratch import nothing_there
+
 
 class ChangeLog:
     """Rows changed by each micro-batch under ``<path>/batch_id=N``.
@@ -35,9 +37,9 @@ class ChangeLog:
         df = rows.select(*self.schema.fieldNames())
         writer = df.write.mode("overwrite")
         if self.part:
-            # One batch's changed rows are few; one task per part value keeps it to one file per folder.
+            # Rebalancing writes few files per folder, and splits a folder that is large.
             parted = df.withColumn(self.part, self.part_of(df))
-            writer = parted.repartition(F.col(self.part)).write.mode("overwrite").partitionBy(self.part)
+            writer = parted.hint("rebalance", self.part).write.mode("overwrite").partitionBy(self.part)
         writer.parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, after: int | None = None, before: int | None = None, parts: list[str] | None = None) -> DataFrame:
@@ -55,7 +57,9 @@ class ChangeLog:
                 df = reader.option("basePath", self.path).parquet(f"{self.path}/batch_id={{{ids}}}")
             else:
                 df = reader.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_there(error):
+                raise
             return self.spark.createDataFrame([], self.full_schema)
         if after is not None:
             df = df.where(F.col("batch_id") > after)
