@@ -143,7 +143,11 @@ def _candidate_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar enough."""
+    """The pairs ``a, b`` whose whole sets are similar enough.
+
+    Only sets that stand in a pair are shuffled: a bit map of each side's
+    variants drops most others before the exact joins.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -155,8 +159,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * same >= percent * (len(both) - same))
             yield b.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    left, right = (sets.select(F.col("variant").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
-    rows = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+    def side(name: str) -> DataFrame:
+        bits = _bit_map(pairs, name)
+
+        def drop_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                yield b.select([0, 1]).filter(_marked(bits, b.column(2)))
+
+        return sets.select("variant", "shingles", _bit("variant")).mapInArrow(drop_others, f"{name} long, of_{name} binary")
+
+    rows = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
     return rows.mapInArrow(check, "a long, b long")
 
 
@@ -210,9 +222,11 @@ def similar_variants(docs: DataFrame, prefixes: DataFrame, width: int, percent:
         possible = F.least(F.col("p.n") - F.col("p.at"), F.col("x.n") - F.col("x.at"))  # shared shingles at most
         close = (100 * low >= percent * high) & ((100 + percent) * possible >= percent * (low + high))
         pairs = p.join(x, (F.col("p.token") == F.col("x.token")) & (F.col("p.component") != F.col("x.component")) & close)
-        pairs = pairs.select(F.least("p.variant", "x.variant").alias("a"), F.greatest("p.variant", "x.variant").alias("b")).distinct()
-        links = components.union(_verified(pairs, sets, percent))
-        components = stored(connected_components(links), "components")
+        pairs = pairs.select(F.least("p.variant", "x.variant").alias("a"), F.greatest("p.variant", "x.variant").alias("b"))
+        pairs = stored(pairs.distinct(), "pairs")
+        if not pairs.isEmpty():
+            links = components.union(_verified(pairs, sets, percent))
+            components = stored(connected_components(links), "components")
         done, pivots = pivots, pivots * MORE_PIVOTS
     return components
 
