@@ -19,6 +19,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,33 +32,63 @@ from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 END = 1
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_200_000
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe, which may begin a token with letters
 
+_ENCODERS: dict[str, Encoder] = {}  # by vocabulary; lives as long as the Python worker
 
-_WORDS: dict[str, dict[bytes, bytes]] = {}  # by vocabulary; lives as long as the Python worker
 
+def _stem(word: bytes) -> bytes:
+    """The word without the marks at its end, if a letter or digit stands before them."""
+    stem = word.rstrip(MARKS)
+    latin = stem[-2:-1] == b"\xc3" and stem[-1:] not in (b"\x97", b"\xb7")  # U+00C0 to U+00FF but for two signs
+    return stem if latin or stem[-1:].isalnum() else word
 
-def _encoded(words: set[bytes], tokenizer, dtype: str, known: dict[bytes, bytes]) -> dict[bytes, bytes]:
-    """Token ids of each word as little-endian bytes.
 
-    A comma or full stop after a letter is a token of its own, so such words
-    are put together from their parts.  ``known`` keeps the first words seen,
-    which are mostly the frequent ones.
+class Encoder:
+    """Token ids of words as little-endian bytes.
+
+    Marks after a letter or digit are tokens of their own, so such words are
+    put together from their two parts.  Words of letters that the normaliser
+    leaves alone skip it.  The first words seen are kept, which are mostly the
+    frequent ones.
     """
-    ends = lambda w: w[-1:] in (b",", b".") and w[-2:-1].isalpha()
-    wanted = {w[:-1] if ends(w) else w for w in words} | {b",", b"."}
-    out = {w: known[w] for w in wanted if w in known}
-    new = [w for w in wanted if w not in out]
-    for lo in range(0, len(new), 2000):
-        part = new[lo : lo + 2000]
-        codes = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-        out.update((w, np.array(c.ids, dtype).tobytes()) for w, c in zip(part, codes, strict=True))
-    for w in new[: max(0, CACHED_WORDS - len(known))]:
-        known[w] = out[w]
-    for w in words:
-        if w not in out:
-            out[w] = out[w[:-1]] + out[w[-1:]]
-    return out
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer, normalizers
+
+        self.full, self.plain, self.known = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary), {}
+        self.plain.normalizer = normalizers.Sequence([])
+        self.dtype = "<u2" if self.full.get_vocab_size() <= 1 << 16 else "<u4"
+        letters = [c for c in map(chr, range(256)) if c.isalpha()]
+        self.unchanged = {c for c in letters if self.full.normalizer and self.full.normalizer.normalize_str(c) == c}
+
+    def _new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        out, width = {}, np.dtype(self.dtype).itemsize
+        text = {w: w.decode() for w in words}
+        plain = [w for w, t in text.items() if self.unchanged.issuperset(t)]
+        rest = list(text.keys() - set(plain))
+        for tokenizer, own in ((self.plain, plain), (self.full, rest)):
+            for lo in range(0, len(own), 2000):
+                part = own[lo : lo + 2000]
+                ids = [c.ids for c in tokenizer.encode_batch_fast([text[w] for w in part], add_special_tokens=False)]
+                data, at = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes(), 0
+                for w, i in zip(part, ids, strict=True):
+                    out[w] = data[at : at + len(i) * width]
+                    at += len(i) * width
+        return out
+
+    def encode(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """A table that holds these words, and others, until the next call."""
+        known = self.known
+        while len(known) > CACHED_WORDS:
+            known.popitem()  # the newest
+        new = words.difference(known)
+        stems = {w: s for w in new if w[-1:] in MARKS and len(s := _stem(w)) < len(w)}
+        parts = (new - stems.keys()).union(stems.values(), (w[len(s) :] for w, s in stems.items()))
+        known.update(self._new(list(parts.difference(known))))
+        known.update([(w, known[s] + known[w[len(s) :]]) for w, s in stems.items()])
+        return known
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, width: int) -> DataFrame:
@@ -72,18 +103,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, widt
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-        dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        known, end = _WORDS.setdefault(vocabulary, {}), np.array([END], dtype).tobytes()
+        if vocabulary not in _ENCODERS:
+            _ENCODERS[vocabulary] = Encoder(vocabulary)
+        encoder = _ENCODERS[vocabulary]
+        dtype, end = encoder.dtype, np.array([END], encoder.dtype).tobytes()
         part, seen = TaskContext.get().partitionId(), np.zeros(width + 1, np.int64)
         for b in batches:
             for lo in range(0, b.num_rows, 500):
                 at, start, total, ids, nth = [], [], [], [], []
                 texts = b.column(1).slice(lo, 500).cast(pa.binary()).to_pylist()
                 words = [(t or b"").translate(LOWER.tobytes()).replace(b"\n", b" ").split(b" ") for t in texts]
-                codes = _encoded(set().union(*words), tokenizer, dtype, known)
+                codes = encoder.encode(set().union(*words))
                 for i, own in enumerate(words):
                     data = b"".join(map(codes.__getitem__, own)) + end
                     n = len(data) // len(end)
