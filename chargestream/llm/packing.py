@@ -32,7 +32,8 @@ from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 END = 1
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 700_000
+BLOCK_PIECES = 1000
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe, which may begin a token with letters
 
 _ENCODERS: dict[str, Encoder] = {}  # by vocabulary; lives as long as the Python worker
@@ -57,21 +58,22 @@ class Encoder:
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer, normalizers
 
-        self.full, self.plain, self.known = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary), {}
-        self.plain.normalizer = normalizers.Sequence([])
-        self.dtype = "<u2" if self.full.get_vocab_size() <= 1 << 16 else "<u4"
+        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
+        self.normalizer, self.none = self.tokenizer.normalizer, normalizers.Sequence([])
+        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         letters = [c for c in map(chr, range(256)) if c.isalpha()]
-        self.unchanged = {c for c in letters if self.full.normalizer and self.full.normalizer.normalize_str(c) == c}
+        self.unchanged = {c for c in letters if self.normalizer and self.normalizer.normalize_str(c) == c}
 
     def _new(self, words: list[bytes]) -> dict[bytes, bytes]:
         out, width = {}, np.dtype(self.dtype).itemsize
         text = {w: w.decode() for w in words}
         plain = [w for w, t in text.items() if self.unchanged.issuperset(t)]
         rest = list(text.keys() - set(plain))
-        for tokenizer, own in ((self.plain, plain), (self.full, rest)):
+        for normalizer, own in ((self.none, plain), (self.normalizer or self.none, rest)):
+            self.tokenizer.normalizer = normalizer
             for lo in range(0, len(own), 2000):
                 part = own[lo : lo + 2000]
-                ids = [c.ids for c in tokenizer.encode_batch_fast([text[w] for w in part], add_special_tokens=False)]
+                ids = [c.ids for c in self.tokenizer.encode_batch_fast([text[w] for w in part], add_special_tokens=False)]
                 data, at = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes(), 0
                 for w, i in zip(part, ids, strict=True):
                     out[w] = data[at : at + len(i) * width]
@@ -213,7 +215,7 @@ def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str =
     )
 
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (b.slice(lo, BLOCK_PIECES) for b in batches for lo in range(0, b.num_rows, BLOCK_PIECES)):
             lengths, ranks = (b.column(i).to_numpy() for i in (2, 4))
             ids = b.column(5).to_pylist()
             for rows, run in place(patterns, lengths, ranks):
