@@ -130,15 +130,15 @@ def _candidate_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame
             b = b.filter(_marked(bits, b.column(2)))
             for lo in range(0, b.num_rows, 1000):
                 part = b.slice(lo, 1000)
-                found = [(i, _variant(own), (own >> np.uint64(32)).astype(np.uint32).tobytes()) for i, own in _rows(part.column(1), width)]
+                found = [(i, _variant(own), (own >> np.uint64(32)).astype(np.uint32).view(np.int32)) for i, own in _rows(part.column(1), width)]
                 at, variant, shingles = zip(*found, strict=True) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(at, pa.int64())), pa.array(variant, pa.int64()), pa.array(shingles, pa.binary())],
+                    [part.column(0).take(pa.array(at, pa.int64())), pa.array(variant, pa.int64()), pa.array(shingles, pa.list_(pa.int32()))],
                     ["doc_id", "variant", "shingles"],
                 )
 
     kind = dict(docs.dtypes)["doc_id"]
-    found = docs.select("doc_id", "text", _bit("doc_id").alias("bit")).mapInArrow(sets, f"doc_id {kind}, variant long, shingles binary")
+    found = docs.select("doc_id", "text", _bit("doc_id").alias("bit")).mapInArrow(sets, f"doc_id {kind}, variant long, shingles array<int>")
     return found.join(wanted, ["doc_id", "variant"]).select("variant", "shingles")
 
 
@@ -146,19 +146,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar enough.
 
     Only sets that stand in a pair are shuffled: a bit map of each side's
-    variants drops most others before the exact joins.
+    variants drops most others before the exact joins.  The comparison itself
+    reads row by row in the JVM, so no batch of whole sets is ever held.
     """
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            keep = []
-            for x, y in zip(b.column(2), b.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
-                both = np.sort(np.concatenate((x, y)), kind="stable")
-                same = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * same >= percent * (len(both) - same))
-            yield b.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
     def side(name: str) -> DataFrame:
         bits = _bit_map(pairs, name)
 
@@ -166,10 +157,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             for b in batches:
                 yield b.select([0, 1]).filter(_marked(bits, b.column(2)))
 
-        return sets.select("variant", "shingles", _bit("variant")).mapInArrow(drop_others, f"{name} long, of_{name} binary")
+        return sets.select("variant", "shingles", _bit("variant")).mapInArrow(drop_others, f"{name} long, of_{name} array<int>")
 
-    rows = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
-    return rows.mapInArrow(check, "a long, b long")
+    same = F.size(F.array_intersect("of_a", "of_b"))
+    similar = (100 + percent) * same >= percent * (F.size("of_a") + F.size("of_b"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
 
 
 def _shared_shingles(prefixes: DataFrame) -> DataFrame:
