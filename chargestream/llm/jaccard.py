@@ -36,12 +36,13 @@ from chargestream.sources import read_table
 FREQUENCY_BITS = 18
 MAP_BITS = 26
 FIRST_PIVOTS, MORE_PIVOTS = 2, 16
+BLOCK_DOCS = 200  # texts hashed at once; bounds the memory of a Python worker
 
 
 def _rows(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and shingle set of each text that has words, a few texts at a time."""
-    for lo in range(0, len(column), 1000):
-        hashes, bounds = distinct_shingles(column.slice(lo, 1000), width)
+    for lo in range(0, len(column), BLOCK_DOCS):
+        hashes, bounds = distinct_shingles(column.slice(lo, BLOCK_DOCS), width)
         for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
             if b > a:
                 yield lo + i, hashes[a:b]
@@ -58,8 +59,8 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FREQUENCY_BITS, np.int64)
         for b in batches:
-            for lo in range(0, b.num_rows, 1000):
-                hashes, _ = distinct_shingles(b.column(0).slice(lo, 1000), width)
+            for lo in range(0, b.num_rows, BLOCK_DOCS):
+                hashes, _ = distinct_shingles(b.column(0).slice(lo, BLOCK_DOCS), width)
                 total += np.bincount((hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=len(total))
         bucket = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(total[bucket])], ["bucket", "n"])
@@ -128,8 +129,8 @@ def _candidate_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             b = b.filter(_marked(bits, b.column(2)))
-            for lo in range(0, b.num_rows, 1000):
-                part = b.slice(lo, 1000)
+            for lo in range(0, b.num_rows, BLOCK_DOCS):
+                part = b.slice(lo, BLOCK_DOCS)
                 found = [(i, _variant(own), (own >> np.uint64(32)).astype(np.uint32).view(np.int32)) for i, own in _rows(part.column(1), width)]
                 at, variant, shingles = zip(*found, strict=True) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
