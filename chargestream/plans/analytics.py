@@ -9,6 +9,7 @@ from chargestream.functions import user_part
 from chargestream.operators import analytics as an
 from chargestream.operators import graph
 from chargestream.operators import records as rec
+from chargestream.scratch import stored
 from chargestream.sources import read_event_lines, read_table
 
 
@@ -97,20 +98,28 @@ def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Seven-day revenue forecast per game with 95 % prediction intervals."""
-    from chargestream.operators.models import revenue_forecast
+    from chargestream.operators.models import happened, revenue_forecast
 
-    return revenue_forecast(_charges(spark, tables_dir), horizon)
+    return revenue_forecast(happened(_charges(spark, tables_dir)), horizon)
+
+
+def _user_days(spark, tables_dir):
+    """Active days of all users, written once: features, labels and every fitting pass read them."""
+    from chargestream.operators.models import user_days
+
+    active, registered = (read_table(spark, tables_dir, t) for t in ("active_store", "reg_store"))
+    return stored(user_days(_events(spark, tables_dir), active, registered), "user-days")
 
 
 def payer_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paying users likely to stop playing in the next seven days."""
     from chargestream.operators.models import churn_flags
 
-    return churn_flags(_events(spark, tables_dir))
+    return churn_flags(_user_days(spark, tables_dir))
 
 
 def payer_propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each recently active user charges in the next seven days."""
     from chargestream.operators.models import charge_propensity
 
-    return charge_propensity(_events(spark, tables_dir))
+    return charge_propensity(_user_days(spark, tables_dir))
