@@ -27,7 +27,7 @@ from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 BOOKS, WORDS = 4, 64
-MARGIN = 0.05  # how much further than the closest direction a vector's directions may be
+MARGIN = 0.08  # how much further than the closest direction a vector's directions may be
 BLOCK = 1000
 
 

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from chargestream.llm import vectors
 
@@ -46,14 +47,15 @@ def test_links_match_all_pairs(spark, monkeypatch):
         assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == brute(rows)
 
 
-def test_near_pairs_share_a_direction():
-    rng = np.random.default_rng(5)
-    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, 1000, 64)))
+@pytest.mark.parametrize("dims", [24, 64])
+def test_near_pairs_share_a_direction(dims):
+    rng = np.random.default_rng(9)
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, 8000, dims)))
     y -= (x * y).sum(axis=1, keepdims=True) * x
     y = 0.98 * x + math.sqrt(1 - 0.98**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
-    books = vectors.codebooks(64)
+    books = vectors.codebooks(dims)
     both = zip(vectors.near_directions(x, books), vectors.near_directions(y, books), strict=True)
-    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in both]) > 0.99
+    assert all(len(np.intersect1d(a, b)) > 0 for a, b in both)
 
 
 def test_no_vectors(spark):
