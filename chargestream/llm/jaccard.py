@@ -243,9 +243,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group; of rows with one ``doc_id``, one stays."""
-    groups = stored(similar_groups(docs), "groups")
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest ``doc_id`` of each group; of rows with equal ``doc_id`` and text, one stays.
+
+    Rows are told apart by id and text, so different texts under one id, or
+    without an id, are documents of their own.  Ids go before NULL.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+    groups = stored(similar_groups(docs.select(row.alias("doc_id"), "text")), "groups")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
+    return docs.join(first, row == F.col("_first"), "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,5 +46,17 @@ def test_groups_match_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == brute(rows + rows[:3])
 
 
+def test_texts_stay_whatever_their_ids(spark):
+    # Made-up texts: ten that share nothing, each without an id, under a common id and under its own; then copies.
+    text = lambda i: " ".join(f"t{i}w{k}" for k in range(30))
+    rows = [(None, text(i)) for i in range(10)] + [(5, text(i)) for i in range(10, 20)] + [(i, text(i)) for i in range(20, 30)]
+    copies = [(None, text(0)), (None, text(1) + " more"), (5, text(10)), (40, text(2)), (41, text(20) + " more"), (None, text(21)), (5, None), (6, "")]
+    got = jaccard.one_of_each_group(spark.createDataFrame(rows + copies, "doc_id long, text string")).collect()
+    kept = [(r.doc_id, r.text) for r in got if r.text]
+    assert sorted(t.removesuffix(" more") for _, t in kept) == sorted(text(i) for i in range(30))
+    assert {(40, text(2)), (20, text(20)), (21, text(21))} <= set(kept)
+    assert len(got) == 32
+
+
 def test_no_documents(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
