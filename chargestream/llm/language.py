@@ -116,10 +116,11 @@ def identify(rows: DataFrame, languages: Sequence[str] = LANGUAGES, least: float
     rows = rows.withColumns({"_text": text_evidence(table, "text"), "_short": short})
     rows = rows.join(priors, F.col("host").eqNullSafe(F.col("_host")) & F.col("suffix").eqNullSafe(F.col("_suffix")), "left")
     own = lambda x: F.coalesce((F.col("declared") == x).cast("double"), F.lit(0.0))
-    others = F.greatest(F.aggregate("_seen", F.lit(0.0), lambda a, b: a + b) - F.col("declared").isin(*languages).cast("double"), F.lit(0.0))
+    itself = F.coalesce(F.col("declared").isin(*languages), F.lit(False)).cast("double")
+    others = F.greatest(F.aggregate("_seen", F.lit(0.0), lambda a, b: a + b) - itself, F.lit(0.0))
     weights = []
     for i, x in enumerate(languages):
-        found = (F.col("_seen")[i] - own(x) + PRIOR_ROWS * F.col("_prior")[i]) / (F.coalesce(others, F.aggregate("_seen", F.lit(0.0), lambda a, b: a + b)) + PRIOR_ROWS)
+        found = (F.col("_seen")[i] - own(x) + PRIOR_ROWS * F.col("_prior")[i]) / (others + PRIOR_ROWS)
         told = F.when(F.col("declared").isin(*languages), F.when(F.col("declared") == x, DECLARED_RIGHT).otherwise((1 - DECLARED_RIGHT) / len(languages)))
         weights.append(F.col("_text")[i] + F.log(found) + F.log(F.coalesce(told, F.lit(1.0))))
     nothing = F.col("_text")[len(languages)] + F.log(F.lit(0.01))

@@ -76,3 +76,14 @@ def test_each_piece_of_evidence(spark):
     assert [got[i].language for i in range(1, 8)] == ["de", "de", "de", "de", "und", "und", "und"]
     assert got[1].accepted and not got[5].accepted and not got[7].accepted
     assert language.identify(docs.limit(0)).count() == 0
+
+
+def test_undeclared_junk_is_judged_alike_at_large_and_small_hosts(spark):
+    # Made-up rows: two hosts with the same texts, one with fifty times as many, and the same junk at both.
+    text = "the cat and the dog were here " * 3
+    rows = [(text, "en", "large.uk", "uk")] * 3000 + [(text, "en", "small.uk", "uk")] * 60
+    junk = ["xqz", "xqzjkvw", "xqzjkvwp", "xqzjkvwpf", "the xqzjkvwpf"]
+    rows += [(x, None, host, "uk") for x in junk for host in ("large.uk", "small.uk")]
+    got = language.identify(spark.createDataFrame(rows, "text string, declared string, host string, suffix string")).where("declared IS NULL")
+    found = {(r.host, r.text): (r.language, r.accepted) for r in got.collect()}
+    assert [found["large.uk", x] for x in junk] == [found["small.uk", x] for x in junk]
