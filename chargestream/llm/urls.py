@@ -37,28 +37,55 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments carried out."""
+    parts = F.split(path, "/")
+    ends_in_folder = F.when(F.element_at(parts, -1).isin(".", ".."), F.lit("/")).otherwise(F.lit(""))
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))  # the empty part before the first "/" stays
+    step = lambda done, part: F.when(part == "..", up(done)).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+    kept = F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.slice(parts, 1, 1), step)
+    return F.when(path.contains("/."), F.concat(F.array_join(kept, "/"), ends_in_folder)).otherwise(path)
+
+
 def address_of(url: Column) -> Column:
-    """An address without scheme and fragment, or NULL where there is none."""
+    """An address without scheme, dot segments and fragment, or NULL where there is none."""
     query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
-    return F.when(url.contains("://"), F.concat(host_of(url), path_of(url), query))
+    return F.when(url.contains("://"), F.concat(host_of(url), _without_dots(path_of(url)), query))
+
+
+def resolved(to: Column, base: Column) -> Column:
+    """The whole url that ``to`` means on a page at ``base`` (RFC 3986); NULL for schemes without a host, such as ``mailto:``."""
+    scheme = F.regexp_extract(base, r"(?s)^(.*?)://", 1)
+    site = F.concat(scheme, F.lit("://"), host_of(base))
+    folder = F.concat(F.regexp_extract(path_of(base), r"(?s)^(.*)/", 1), F.lit("/"))
+    return (
+        F.when(to.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), to)
+        .when(to.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(to.startswith("//"), F.concat(scheme, F.lit(":"), to))
+        .when(to.startswith("/"), F.concat(site, to))
+        .when(to.startswith("?"), F.concat(site, path_of(base), to))
+        .when(to.startswith("#"), base)
+        .otherwise(F.concat(site, folder, to))
+    )
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``src, dst``: addresses joined by a canonical link or a page's own redirect."""
+    """``src, dst``: addresses joined by a canonical link or a page's own redirect.
+
+    Relative targets start from the page's ``<base>``, or else from its url.
+    """
     tag = F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     refresh = F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
+    base = F.regexp_extract(html, r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     targets = F.array(
         F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1),
         F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1),
     )
-    found = pages.where(F.col(url).contains("://")).select(F.col(url).alias("url"), F.explode(targets).alias("to"))
-    scheme = F.regexp_extract("url", r"(?s)^(.*?)://", 1)
-    whole = (
-        F.when(F.col("to").contains("://"), F.col("to"))
-        .when(F.col("to").startswith("//"), F.concat(scheme, F.lit(":"), "to"))
-        .when(F.col("to").startswith("/"), F.concat(scheme, F.lit("://"), host_of(F.col("url")), "to"))
-    )
-    links = found.where(F.col("to") != "").select(address_of(F.col("url")).alias("src"), address_of(whole).alias("dst"))
+    found = pages.where(F.col(url).contains("://")).select(F.col(url).alias("url"), base.alias("base"), F.explode(targets).alias("to"))
+    found = found.where(F.col("to") != "")
+    start = F.when(F.col("base") != "", resolved(F.col("base"), F.col("url")))
+    found = found.withColumn("start", F.coalesce(start, "url"))
+    links = found.select(address_of(F.col("url")).alias("src"), address_of(resolved(F.col("to"), F.col("start"))).alias("dst"))
     return links.where(F.col("src") != F.col("dst"))
 
 

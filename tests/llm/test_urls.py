@@ -54,6 +54,26 @@ def test_decisions_reach_aliases(spark, tmp_path):
     assert got == {0: "block", 1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "block", 6: "allow"}
 
 
+def test_relative_targets(spark):
+    # Made-up pages; expected are the addresses that a browser would open.
+    page = "http://h.com/a/b/page.html?x=1#top"
+    cases = [
+        (page, "new.html", "h.com/a/b/new.html"), (page, "./new", "h.com/a/b/new"), (page, "../b", "h.com/a/b"), (page, "..", "h.com/a/"),
+        (page, "../../../../c/./d", "h.com/c/d"), (page, "?id=3", "h.com/a/b/page.html?id=3"), (page, "/x/../y", "h.com/y"),
+        (page, "//Two.com/z", "two.com/z"), (page, "https://two.com/z/./q?a=../b", "two.com/z/q?a=../b"), (page, "/in?to=http://x.net/", "h.com/in?to=http://x.net/"),
+        (page, "go?to=http://x.net/", "h.com/a/b/go?to=http://x.net/"), (page, "#end", None), (page, "mailto:a@h.com", None),
+        ("http://h.com", "new.html", "h.com/new.html"), ("http://h.com/", "new.html", "h.com/new.html"),
+    ]
+    tags = ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">')
+    for tag in tags:
+        rows = [(url.replace("h.com", f"n{i}.h.com"), tag.format(to)) for i, (url, to, _) in enumerate(cases)]
+        got = {r.src.split(".")[0]: r.dst for r in urls.page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
+        want = {f"n{i}": a.replace("h.com", f"n{i}.h.com", 1) for i, (_, _, a) in enumerate(cases) if a}
+        assert got == want
+    based = spark.createDataFrame([(page, '<base href="/other/">' + tags[0].format("new.html"))], "url string, html string")
+    assert urls.page_links(based).first().dst == "h.com/other/new.html"
+
+
 def test_all_pages(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     got = urls.page_verdicts(spark, f"{data_dir}/sf0.01").join(pages, "page_id").collect()
