@@ -50,7 +50,8 @@ class Encoder:
     """Token ids of words as little-endian bytes.
 
     Marks after a letter or digit are tokens of their own, so such words are
-    put together from their two parts.  Words of letters that the normaliser
+    put together from their two parts, unless they hold one of the tokenizer's
+    added tokens, which may end in marks.  Words of letters that the normaliser
     leaves alone skip it.  The first words seen are kept, which are mostly the
     frequent ones.
     """
@@ -62,8 +63,13 @@ class Encoder:
         self.normalizer, self.none = self.tokenizer.normalizer, normalizers.Sequence([])
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         letters = [c for c in map(chr, range(256)) if c.isalpha()]
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.unchanged = {c for c in letters if self.normalizer and self.normalizer.normalize_str(c) == c}
 
+    def holds_added(self, lower: bytes) -> bool:
+        """Whether an added token, in whatever case, stands in the lower-cased text."""
+        return any(t in lower for t in self.added)
+
     def _new(self, words: list[bytes]) -> dict[bytes, bytes]:
         out, width = {}, np.dtype(self.dtype).itemsize
         text = {w: w.decode() for w in words}
@@ -86,7 +92,7 @@ class Encoder:
         while len(known) > CACHED_WORDS:
             known.popitem()  # the newest
         new = words.difference(known)
-        stems = {w: s for w in new if w[-1:] in MARKS and len(s := _stem(w)) < len(w)}
+        stems = {w: s for w in new if w[-1:] in MARKS and len(s := _stem(w)) < len(w) and not self.holds_added(w.lower())}
         parts = (new - stems.keys()).union(stems.values(), (w[len(s) :] for w, s in stems.items()))
         known.update(self._new(list(parts.difference(known))))
         known.update([(w, known[s] + known[w[len(s) :]]) for w, s in stems.items()])
@@ -114,7 +120,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, widt
             for lo in range(0, b.num_rows, 500):
                 at, start, total, ids, nth = [], [], [], [], []
                 texts = b.column(1).slice(lo, 500).cast(pa.binary()).to_pylist()
-                words = [(t or b"").translate(LOWER.tobytes()).replace(b"\n", b" ").split(b" ") for t in texts]
+                lower = [(t or b"").translate(LOWER.tobytes()) for t in texts]
+                # Added tokens are told by their case, so texts that may hold one keep theirs.
+                cased = [t if encoder.holds_added(x) else x for t, x in zip(texts, lower, strict=True)]
+                words = [t.replace(b"\n", b" ").split(b" ") for t in cased]
                 codes = encoder.encode(set().union(*words))
                 for i, own in enumerate(words):
                     data = b"".join(map(codes.__getitem__, own)) + end

@@ -11,6 +11,9 @@ from chargestream.llm import packing
 DOCS = [(i, f"Some words, number {i % 7}. " * (i * 13 % 90)) for i in range(150)]
 DOCS += [(200, None), (201, ""), (202, " \n\t\x1c a\x85b　c  é ́x I'll 12ab, a., b,. É, x.́ Ab's. ,,"), (203, "Grün 日本 " * 9000), (7, DOCS[7][1])]
 
+# Made-up texts with the tokenizer's added tokens, alone, within words and in another case.
+DOCS += [(204, "one <|endoftext|> two<|startoftext|> <|endoftext|>. x<|endoftext|>y, end."), (205, "One, <|ENDOFTEXT|> Two<|endoftext|>, <|StartOfText|>.")]
+
 
 def test_histogram_is_covered_exactly():
     rng = np.random.default_rng(0)
