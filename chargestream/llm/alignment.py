@@ -21,11 +21,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargestream.llm.bytebpe import PART, ByteBpe, blocks, parts
+from chargestream.llm.bytebpe import PART, ByteBpe, blocks, parts, text_blocks
 from chargestream.scratch import stored
 from chargestream.sources import read_table
 
@@ -150,12 +149,11 @@ def token_groups(docs: DataFrame, byte_bpe_file: str, piece_file: str, key: str
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner.ready(byte_bpe, piece_model)
         for b in batches:
-            sizes = pc.fill_null(pc.binary_length(b.column(1)), 0).to_pylist()
-            for lo, hi in blocks(sizes, PART // 2):
-                found = aligner.align_all(b.column(1).slice(lo, hi - lo).to_pylist())
+            for lo, texts in text_blocks(b.column(1), PART // 2):
+                found = aligner.align_all(texts)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        b.column(0).slice(lo, hi - lo),
+                        b.column(0).slice(lo, len(texts)),
                         pa.array([x.n_a for x in found], pa.int64()),
                         pa.array([x.n_b for x in found], pa.int64()),
                         pa.array([len(x.links) for x in found], pa.int64()),

@@ -7,6 +7,8 @@ import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # How GPT-2 style tokenizers cut a text before merging bytes; \\p classes are Unicode's.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,3 +86,10 @@ def blocks(sizes: Sequence[int], limit: int = PART) -> Iterator[tuple[int, int]]
         total += size
     if len(sizes) > start:
         yield start, len(sizes)
+
+
+def text_blocks(column: pa.Array, limit: int = PART) -> Iterator[tuple[int, list[str | None]]]:
+    """A column's texts, about ``limit`` bytes at a time, with the first one's row number."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
+    for lo, hi in blocks(sizes, limit):
+        yield lo, column.slice(lo, hi - lo).to_pylist()
