@@ -24,7 +24,7 @@ from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 FANOUT = 8
-BLOCK = FANOUT**4
+BLOCK = FANOUT**3
 NODE = ("tree", "place", "size", "hash")
 
 
