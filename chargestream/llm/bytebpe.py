@@ -76,6 +76,32 @@ class ByteBpe:
         return found[0] if len(found) == 1 else np.concatenate(found)
 
 
+class WordBpe:
+    """Token ids of words of letters, by a vocabulary that marks the ends of words.
+
+    A word's last byte and the end mark are one symbol to begin with.  A
+    blank stands for the mark here, so that many words, joined by blanks, are
+    encoded at once.
+    """
+
+    def __init__(self, content: str):
+        import tiktoken
+
+        spec, letters = json.loads(content), byte_letters()
+        mark, special = spec["model"]["end_of_word_suffix"], {t["content"] for t in spec["added_tokens"]}
+        ranks, self.closes = {}, np.zeros(1 + max(spec["model"]["vocab"].values()), bool)
+        for token, i in spec["model"]["vocab"].items():
+            if token not in special:
+                self.closes[i] = token.endswith(mark)
+                ranks[bytes(map(letters.__getitem__, token.removesuffix(mark))) + b" " * bool(self.closes[i])] = i
+        self.encoding = tiktoken.Encoding("word-bpe", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and where each word's end."""
+        ids = self.encoding.encode_to_numpy("".join([w + " " for w in words]), disallowed_special=())
+        return ids, np.flatnonzero(self.closes[ids]) + 1
+
+
 def blocks(sizes: Sequence[int], limit: int = PART) -> Iterator[tuple[int, int]]:
     """Ranges of neighbours that add up to at most ``limit``; one that is larger stands alone."""
     start = total = 0

@@ -19,7 +19,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chargestream.llm.bytebpe import WordBpe
 from chargestream.llm.words import LOWER
 from chargestream.scratch import stored
 from chargestream.sources import read_table
@@ -52,19 +53,19 @@ class Encoder:
     Marks after a letter or digit are tokens of their own, so such words are
     put together from their two parts, unless they hold one of the tokenizer's
     added tokens, which may end in marks.  Words of letters that the normaliser
-    leaves alone skip it.  The first words seen are kept, which are mostly the
+    leaves alone are encoded many at once.  The first words seen are kept, which are mostly the
     frequent ones.
     """
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer, normalizers
+        from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
-        self.normalizer, self.none = self.tokenizer.normalizer, normalizers.Sequence([])
+        self.tokenizer, self.letters, self.known = Tokenizer.from_str(vocabulary), WordBpe(vocabulary), {}
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         letters = [c for c in map(chr, range(256)) if c.isalpha()]
         self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.unchanged = {c for c in letters if self.normalizer and self.normalizer.normalize_str(c) == c}
+        normalizer = self.tokenizer.normalizer
+        self.unchanged = {c for c in letters if normalizer and normalizer.normalize_str(c) == c}
 
     def holds_added(self, lower: bytes) -> bool:
         """Whether an added token, in whatever case, stands in the lower-cased text."""
@@ -74,18 +75,24 @@ class Encoder:
         out, width = {}, np.dtype(self.dtype).itemsize
         text = {w: w.decode() for w in words}
         plain = [w for w, t in text.items() if self.unchanged.issuperset(t)]
-        rest = list(text.keys() - set(plain))
-        for normalizer, own in ((self.none, plain), (self.normalizer or self.none, rest)):
-            self.tokenizer.normalizer = normalizer
+        if b"" in text:
+            plain.remove(b"")
+            out[b""] = b""
+        rest = list(text.keys() - set(plain) - out.keys())
+        for own, encode in ((plain, self.letters.encode), (rest, self._any_words)):
             for lo in range(0, len(own), 2000):
                 part = own[lo : lo + 2000]
-                ids = [c.ids for c in self.tokenizer.encode_batch_fast([text[w] for w in part], add_special_tokens=False)]
-                data, at = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes(), 0
-                for w, i in zip(part, ids, strict=True):
-                    out[w] = data[at : at + len(i) * width]
-                    at += len(i) * width
+                ids, ends = encode([text[w] for w in part])
+                data, start = ids.astype(self.dtype).tobytes(), 0
+                for w, end in zip(part, (ends * width).tolist(), strict=True):
+                    out[w] = data[start:end]
+                    start = end
         return out
 
+    def _any_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [c.ids for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum([len(i) for i in ids])
+
     def encode(self, words: set[bytes]) -> dict[bytes, bytes]:
         """A table that holds these words, and others, until the next call."""
         known = self.known
