@@ -9,7 +9,11 @@ passages rarely count.
    and size are one *group*, and only groups are indexed.
 2. Shingles that stand in the prefix of one group alone are dropped; the
    groups left are expanded to their variants.
-3. Variants under a shared shingle are not all paired.  Some of them, the
+3. Two texts' parity signatures, one bit flipped per shingle, never differ in
+   more bits than their sets in shingles.  So a pair whose signatures differ
+   too much is no link, and only the few sets left in a pair are built again
+   and compared.
+4. Variants under a shared shingle are not all paired.  Some of them, the
    pivots, meet the others; what they link falls into one component and needs
    no further look.  Where several components remain, many times more pivots
    follow, until every variant has been one.  So large groups of copies cost
@@ -53,6 +57,13 @@ def _variant(own: np.ndarray) -> int:
     return int(mix(own ^ np.uint64(0x5BD1E995)).sum().astype(np.int64))
 
 
+def _parity(own: np.ndarray) -> bytes:
+    """One bit for each shingle, flipped, in as many 64-bit words as the set's size needs; a power of two."""
+    bits = max(64, 1 << (len(own) - 1).bit_length())
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """Over all texts, how many sets hold a shingle of each hash bucket."""
 
@@ -72,14 +83,14 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``doc_id, n, variant, prefix_id, prefix`` for each text; without words, ``n`` is 0 and the rest NULL."""
+    """``doc_id, n, variant, prefix_id, prefix, parity`` for each text; without words, ``n`` is 0 and the rest NULL."""
     # Rare first: the place of a bucket by frequency, then the hash itself.
     place = np.argsort(np.argsort(frequency, kind="stable")).astype(np.uint64) << np.uint64(64 - FREQUENCY_BITS)
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             n = np.zeros(b.num_rows, np.int64)
-            variant, group, first = ([None] * b.num_rows for _ in range(3))
+            variant, group, first, parity = ([None] * b.num_rows for _ in range(4))
             for i, own in _rows(b.column(1), width):
                 n[i] = len(own)
                 order = place[own >> np.uint64(64 - FREQUENCY_BITS)] | (own & np.uint64((1 << 64 - FREQUENCY_BITS) - 1))
@@ -88,13 +99,16 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent: int)
                 variant[i] = _variant(own)
                 group[i] = int(mix(head ^ np.uint64(len(own))).sum().astype(np.int64))
                 first[i] = head.astype(np.int64)
+                parity[i] = np.frombuffer(_parity(own), np.int64)
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (first, parity)]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(n), pa.array(variant, pa.int64()), pa.array(group, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
-                ["doc_id", "n", "variant", "prefix_id", "prefix"],
+                [b.column(0), pa.array(n), pa.array(variant, pa.int64()), pa.array(group, pa.int64()), *lists],
+                ["doc_id", "n", "variant", "prefix_id", "prefix", "parity"],
             )
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(prefix, f"doc_id {kind}, n long, variant long, prefix_id long, prefix array<long>")
+    schema = f"doc_id {kind}, n long, variant long, prefix_id long, prefix array<long>, parity array<long>"
+    return docs.select("doc_id", "text").mapInArrow(prefix, schema)
 
 
 def _bit(column: str) -> Column:
@@ -121,8 +135,7 @@ def _candidate_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame
     """``variant, shingles`` of the wanted documents (``doc_id, variant``).
 
     A bit map tells each task which texts may be wanted, so that no text is
-    shuffled; the join that follows is exact.  Sets are kept as sorted 32-bit
-    hashes.
+    shuffled; the join that follows is exact.
     """
     bits = _bit_map(wanted, "doc_id")
 
@@ -131,38 +144,58 @@ def _candidate_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame
             b = b.filter(_marked(bits, b.column(2)))
             for lo in range(0, b.num_rows, BLOCK_DOCS):
                 part = b.slice(lo, BLOCK_DOCS)
-                found = [(i, _variant(own), (own >> np.uint64(32)).astype(np.uint32).view(np.int32)) for i, own in _rows(part.column(1), width)]
+                found = [(i, _variant(own), own.view(np.int64)) for i, own in _rows(part.column(1), width)]
                 at, variant, shingles = zip(*found, strict=True) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(at, pa.int64())), pa.array(variant, pa.int64()), pa.array(shingles, pa.list_(pa.int32()))],
+                    [part.column(0).take(pa.array(at, pa.int64())), pa.array(variant, pa.int64()), pa.array(shingles, pa.list_(pa.int64()))],
                     ["doc_id", "variant", "shingles"],
                 )
 
     kind = dict(docs.dtypes)["doc_id"]
-    found = docs.select("doc_id", "text", _bit("doc_id").alias("bit")).mapInArrow(sets, f"doc_id {kind}, variant long, shingles array<int>")
+    found = docs.select("doc_id", "text", _bit("doc_id").alias("bit")).mapInArrow(sets, f"doc_id {kind}, variant long, shingles array<long>")
     return found.join(wanted, ["doc_id", "variant"]).select("variant", "shingles")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar enough.
+def _half(words: Column) -> Column:
+    """A signature in half as many words: its two halves laid over each other."""
+    size = F.size(words) / 2
+    return F.transform(F.slice(words, F.lit(1), size.cast("int")), lambda w, i: w.bitwiseXOR(F.get(words, (i + size).cast("int"))))
 
-    Only sets that stand in a pair are shuffled: a bit map of each side's
-    variants drops most others before the exact joins.  The comparison itself
-    reads row by row in the JVM, so no batch of whole sets is ever held.
-    """
 
-    def side(name: str) -> DataFrame:
-        bits = _bit_map(pairs, name)
+def _may_be_similar(percent: int) -> Column:
+    """False only if the signatures ``of_a`` and ``of_b`` of sets with ``n_a`` and ``n_b`` shingles differ too much for a link."""
+    a, b = F.col("of_a"), F.col("of_b")
+    same_size = F.zip_with(
+        F.when(F.size(a) > F.size(b), _half(a)).otherwise(a),
+        F.when(F.size(b) > F.size(a), _half(b)).otherwise(b),
+        lambda x, y: F.bit_count(x.bitwiseXOR(y)),
+    )
+    different = F.aggregate(same_size, F.lit(0), lambda total, n: total + n)
+    return (100 + percent) * different <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
-        def drop_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                yield b.select([0, 1]).filter(_marked(bits, b.column(2)))
 
-        return sets.select("variant", "shingles", _bit("variant")).mapInArrow(drop_others, f"{name} long, of_{name} array<int>")
+def _with_both(pairs: DataFrame, of: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with each side's row of ``of`` (``variant`` and others, which get the side's name)."""
+    for side in "ab":
+        pairs = pairs.join(of.toDF(*[side if c == "variant" else f"{c}_{side}" for c in of.columns]), side)
+    return pairs
 
-    same = F.size(F.array_intersect("of_a", "of_b"))
-    similar = (100 + percent) * same >= percent * (F.size("of_a") + F.size("of_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
+
+def _links(docs: DataFrame, pairs: DataFrame, variants: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets are similar enough; ``variants`` holds each one's signature and one document.
+
+    The comparison itself reads row by row in the JVM, so no batch of whole
+    sets is ever held.
+    """
+    signed = _with_both(pairs, variants.select("variant", "n", "parity")).withColumnsRenamed({"parity_a": "of_a", "parity_b": "of_b"})
+    left = stored(signed.where(_may_be_similar(percent)).select("a", "b"), "pairs-left")
+    if left.isEmpty():
+        return left
+    wanted = left.select(F.explode(F.array("a", "b")).alias("variant")).distinct().join(variants.select("variant", "doc_id"), "variant")
+    sets = stored(_candidate_sets(docs, stored(wanted, "wanted"), width), "shingle-sets")
+    same = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    similar = (100 + percent) * same >= percent * (F.size("shingles_a") + F.size("shingles_b"))
+    return _with_both(left, sets).where(similar).select("a", "b")
 
 
 def _shared_shingles(prefixes: DataFrame) -> DataFrame:
@@ -195,8 +228,9 @@ def _shared_shingles(prefixes: DataFrame) -> DataFrame:
 def similar_variants(docs: DataFrame, prefixes: DataFrame, width: int, percent: int) -> DataFrame:
     """``node, component`` for every variant that is linked with another one."""
     entries = _shared_shingles(prefixes)
-    wanted = entries.select("variant").distinct().join(prefixes.groupBy("variant").agg(F.min("doc_id").alias("doc_id")), "variant")
-    sets = stored(_candidate_sets(docs, stored(wanted, "wanted"), width), "shingle-sets")
+    one = F.min_by(F.struct("doc_id", "n", "parity"), "doc_id").alias("one")
+    variants = prefixes.where("n > 0").groupBy("variant").agg(one).select("variant", "one.*")
+    variants = stored(variants.join(entries.select("variant").distinct(), "variant", "left_semi"), "variants")
     largest = entries.agg(F.max("size")).first()[0] or 0
     components = docs.sparkSession.createDataFrame([], "node long, component long")
     done, pivots = 0, FIRST_PIVOTS
@@ -218,7 +252,7 @@ def similar_variants(docs: DataFrame, prefixes: DataFrame, width: int, percent:
         pairs = pairs.select(F.least("p.variant", "x.variant").alias("a"), F.greatest("p.variant", "x.variant").alias("b"))
         pairs = stored(pairs.distinct(), "pairs")
         if not pairs.isEmpty():
-            links = components.union(_verified(pairs, sets, percent))
+            links = components.union(_links(docs, pairs, variants, width, percent))
             components = stored(connected_components(links), "components")
         done, pivots = pivots, pivots * MORE_PIVOTS
     return components

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from chargestream.llm import jaccard
 
 
@@ -60,3 +62,18 @@ def test_texts_stay_whatever_their_ids(spark):
 
 def test_no_documents(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_signatures_lose_no_link(spark):
+    rnd, rows = np.random.default_rng(3), []
+    for size in (1, 5, 63, 64, 65, 400, 3000):
+        for change in (0, 0.02, 0.1, 0.12, 0.3, 1):
+            a = np.unique(rnd.integers(0, 1 << 62, size).astype(np.uint64))
+            new = rnd.integers(0, 1 << 62, int(size * change)).astype(np.uint64)
+            b = np.unique(np.concatenate([a[len(new) // 2 :], new]))
+            words = [np.frombuffer(jaccard._parity(x), np.int64).tolist() for x in (a, b)]
+            rows.append((len(a), len(b), *words, bool(100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)))))
+    pairs = spark.createDataFrame(rows, "n_a long, n_b long, of_a array<long>, of_b array<long>, linked boolean")
+    got = [(r.linked, r.may) for r in pairs.withColumn("may", jaccard._may_be_similar(80)).collect()]
+    assert (True, False) not in got
+    assert got.count((True, True)) > 10 and got.count((False, False)) > 10
