@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from chargestream.functions import user_key, user_part, strict_long, text_date
 from chargestream.functions.timetext import day_text, utc_date
-from chargestream.operators.charges import latest_order
+from chargestream.operators import records as rec
+from chargestream.operators.charges import LATEST_ORDER, latest_order
+from chargestream.scratch import stored
 
 BIG = "bigint"
 
@@ -142,6 +144,38 @@ def level_progress(events: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_level(events: DataFrame, bucket_chars: int = 16) -> DataFrame:
+    """Charges, payers and revenue per gid and the level that the user had when paying.
+
+    ``events`` holds activity and charge records.  A charge takes the level of
+    the user's last level record before it; NULL when there is none.  As in
+    :func:`charges.running_totals`, a user's records are split into buckets of
+    event time (16 characters: one minute): a window finds the last level
+    inside the bucket, and one over the user's buckets the last level before
+    it, so a user who sends a third of all records is not one task.
+    """
+    is_charge = (F.col("oper") == rec.CHARGE_OPER) & F.col("charge").isNotNull()
+    level = F.when((F.col("oper") != rec.CHARGE_OPER) & F.col("level_text").rlike(r"\A[0-9]+\z"), F.col("level_text").try_cast("int"))
+    rows = _with_user(events).select(
+        "user_key", F.substring("optime", 1, bucket_chars).alias("bucket"), *LATEST_ORDER, "gid",
+        level.alias("level"), F.when(is_charge, F.col("charge")).alias("charge"),
+    )
+    rows = stored(rows.where("level is not null or charge is not null"), "levels-and-charges")
+    last = F.max_by("level", F.when(F.col("level").isNotNull(), latest_order())).alias("last")
+    earlier = Window.partitionBy("user_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("user_key", "bucket").agg(last).select(
+        "user_key", "bucket", F.last("last", ignorenulls=True).over(earlier).alias("before")
+    )
+    inside = Window.partitionBy("user_key", "bucket").orderBy(*LATEST_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    reached = rows.withColumn("reached", F.last("level", ignorenulls=True).over(inside)).where("charge is not null")
+    found = reached.join(before, ["user_key", "bucket"]).withColumn("level", F.coalesce("reached", "before"))
+    return found.groupBy("gid", "level").agg(
+        F.count(F.lit(1)).alias("n_charges"),
+        F.count_distinct("user_key").alias("payers"),
+        F.sum(F.col("charge").cast("bigint")).alias("revenue"),
+    )
+
+
 def request_actions(events: DataFrame) -> DataFrame:
     """Per gid, day and act: requests and distinct requesting users."""
     return _with_user(events).groupBy("gid", "stat_date", "act").agg(

@@ -58,6 +58,11 @@ def level_progress_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.level_progress(_events(spark, tables_dir, opers=["log", "logout", "chat"]))
 
 
+def revenue_by_player_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where in the game money is spent: revenue and payers per game and level reached when paying."""
+    return an.revenue_by_level(_events(spark, tables_dir, opers=["log", "logout", "chat", "opcharge"]))
+
+
 def request_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.request_actions(_events(spark, tables_dir, opers=["request"]))
 

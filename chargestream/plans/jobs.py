@@ -126,6 +126,31 @@ def delete_account_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_delete(spark, before, store_plans.delete_by_keys(spark, tables_dir), work_root(spark))[0]
 
 
+def run_restate(spark: SparkSession, store: DataFrame, lines: DataFrame, out_root: str, first: str, last: str) -> DataFrame:
+    """Publish ``store`` with the days from ``first`` to ``last`` replaced by totals recomputed from ``lines``.
+
+    Rows of other days, or of a day that cannot be read, keep every cell.
+    The numbers of dropped and written rows are kept in ``restated_rows``.
+    """
+    days = [F.lit(d).cast("date") for d in (first, last)]
+    inside = F.coalesce(store_plans.row_day(F.col("ROW1")).between(*days), F.lit(False))
+    totals = ch.daily_totals(rec.charge_records(lines).where(F.col("stat_date").between(*days)))
+    amount = F.col("sumcharge").cast("string")
+    cells = [amount.alias("sumcharge"), "maxchargetime", amount.alias("charge"), F.col("maxchargetime").alias("optime"), "deviceId"]
+    table = VersionedTable(spark, f"{out_root}/charge_table")
+    store = store.select(*CHARGE_OUTPUT_COLUMNS)
+    v = table.publish(store.where(~inside).unionByName(totals.select("ROW1", *cells)))
+    counts = (store.where(inside).count(), table.read(v).where(inside).count())
+    VersionedTable(spark, f"{out_root}/restated_rows").publish(spark.createDataFrame([counts], "dropped long, written long"), v)
+    return table.read(v)
+
+
+def charge_restate_job(spark: SparkSession, tables_dir: str, first: str = "2026-03-10", last: str = "2026-03-16") -> DataFrame:
+    """Repair the stored totals of some days from the topic; all other days stay as they are."""
+    store, lines = read_table(spark, tables_dir, "charge_store"), read_event_lines(spark, tables_dir)
+    return run_restate(spark, store, lines, work_root(spark), first, last)
+
+
 def wide_report_from_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the wide report from the topic alone and upsert it into the report table."""
     return run_wide_report(spark, wide_report_from_events(spark, tables_dir), work_root(spark))
@@ -218,7 +243,7 @@ def event_dedup_compaction(spark: SparkSession, lines: DataFrame, path: str) ->
     """Write each delivered record once, partitioned by UTC arrival day."""
     recs = rec.distinct_records(lines).withColumn("arrival_date", utc_date("kafka_ts"))
     append_new_records(spark, recs, path, "arrival_date")
-    return spark.read.parquet(path)
+    return spark.read.schema(recs.schema).parquet(path)
 
 
 def event_dedup_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,9 +261,10 @@ def typed_event_table(spark: SparkSession, lines: DataFrame, out_root: str) -> D
     ev = rec.typed_events(lines).withColumn(
         "level", F.when(F.col("level_text").rlike(r"\A[0-9]+\z"), F.col("level_text").try_cast("int"))
     )
-    append_new_records(spark, ev.select("topic", *TYPED_COLUMNS), f"{out_root}/typed_events", "stat_date")
+    ev = ev.select("topic", *TYPED_COLUMNS)
+    append_new_records(spark, ev, f"{out_root}/typed_events", "stat_date")
     append_new_records(spark, typed_rejects(lines), f"{out_root}/typed_rejects", "reason")
-    return spark.read.parquet(f"{out_root}/typed_events").select(*TYPED_COLUMNS)
+    return spark.read.schema(ev.schema).parquet(f"{out_root}/typed_events").select(*TYPED_COLUMNS)
 
 
 def typed_rejects(lines: DataFrame) -> DataFrame:

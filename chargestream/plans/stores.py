@@ -13,8 +13,8 @@ from chargestream.operators import catalog as cat
 from chargestream.operators import keyed
 from chargestream.operators import records as rec
 from chargestream.operators import stores as st
-from chargestream.schemas import ACTIVE_COLUMNS, CHARGE_COLUMNS
-from chargestream.sources import read_event_lines, read_table
+from chargestream.schemas import ACTIVE_COLUMNS, ACTIVE_TABLE_SCHEMA, CHARGE_COLUMNS, REG_TABLE_SCHEMA
+from chargestream.sources import read_event_lines, read_store, read_table
 
 # Table names the existence check is asked about by default.
 DEFAULT_REQUESTED_TABLES = (
@@ -105,13 +105,13 @@ def activity_daily_from_events(spark: SparkSession, tables_dir: str) -> DataFram
 
 def reg_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """reg_store merged with registration rows from the topic."""
-    return st.merge_reg(read_table(spark, tables_dir, "reg_store"), reg_summary_from_events(spark, tables_dir))
+    return st.merge_reg(read_store(spark, tables_dir, "reg_store", REG_TABLE_SCHEMA), reg_summary_from_events(spark, tables_dir))
 
 
 def activity_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """active_store merged with daily activity rows from the topic."""
     events = activity_daily_from_events(spark, tables_dir).drop("n_events")
-    return st.merge_activity(read_table(spark, tables_dir, "active_store"), events)
+    return st.merge_activity(read_store(spark, tables_dir, "active_store", ACTIVE_TABLE_SCHEMA), events)
 
 
 def day_of_optime(spark: SparkSession, tables_dir: str) -> DataFrame:

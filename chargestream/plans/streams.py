@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargestream.plans.versions import work_root
-from chargestream.sources import read_table, read_topic_stream
+from chargestream.schemas import REG_TABLE_SCHEMA
+from chargestream.sources import read_store, read_table, read_topic_stream
 from chargestream.streaming import aggregates as agg
 from chargestream.streaming.charge_stream import ChargeTable, start_charge_stream
 
@@ -90,11 +91,23 @@ def stream_hot_key_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_charge_windows(spark: SparkSession, tables_dir: str, delay: str = "2 hours") -> DataFrame:
     root = work_root(spark)
-    q = agg.hourly_charge_windows(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", delay, available_now=True)
+    q, log = agg.hourly_charge_windows(
+        spark, _stream(spark, tables_dir), f"{root}/log", f"{root}/checkpoint", delay, available_now=True
+    )
     run_to_end(q)
-    return spark.read.schema(
-        "window_start timestamp, window_end timestamp, gid string, revenue bigint, n_charges bigint"
-    ).parquet(f"{root}/out")
+    return log.latest(["window_start", "window_end", "gid"])
+
+
+def charge_enrichment_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges of the stream with their payers' stored registrations."""
+    root = work_root(spark)
+    reg = read_store(spark, tables_dir, "reg_store", REG_TABLE_SCHEMA)
+    run_to_end(agg.charge_enrichment(_stream(spark, tables_dir), reg, f"{root}/out", f"{root}/checkpoint", available_now=True))
+    schema = (
+        "partition int, offset long, user_row1 string, stat_date date, charge int, "
+        "registered boolean, channelid string, account string, days_since_reg int"
+    )
+    return spark.read.schema(schema).parquet(f"{root}/out")
 
 
 def event_route_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +116,8 @@ def event_route_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = agg.route_split(_stream(spark, tables_dir), f"{root}/routes", f"{root}/checkpoint", available_now=True)
     run_to_end(q)
     route = F.coalesce("route", F.lit("")).alias("route")  # a folder's empty name is read back as NULL
-    return spark.read.parquet(f"{root}/routes").select("partition", "offset", "kafka_ts", "value", route)
+    schema = "partition int, offset long, kafka_ts timestamp, value string, route string"
+    return spark.read.schema(schema).parquet(f"{root}/routes").select("partition", "offset", "kafka_ts", "value", route)
 
 
 def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

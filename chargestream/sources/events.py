@@ -8,6 +8,7 @@ same plan over Kafka or files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,6 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from chargestream.scratch import nothing_there
+
 EVENT_LINE_SCHEMA = StructType(
     [
         StructField("topic", StringType()),
@@ -36,6 +39,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_store(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A keyed store, or an empty one with ``schema`` when it does not exist yet."""
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as error:
+        if not nothing_there(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the topic dump ``event_lines`` with the record schema."""
     return read_table(spark, tables_dir, "event_lines").select(*EVENT_LINE_SCHEMA.fieldNames())

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from chargestream.functions import charge_key, parse_object, route, salted_row_key, user_key
+from chargestream.functions.timetext import day_text, text_date
 from chargestream.operators import records as rec
 from chargestream.streaming.changelog import ChangeLog, foreach_batch_to
 
@@ -64,16 +65,15 @@ DAILY_TOTAL_SCHEMA = StructType(
 def daily_charge_totals(spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, available_now=False, trigger="4 seconds", dedup=True):
     """Daily charge totals per user kept in the stream's own state; updated keys are logged each batch."""
     valid = rec.charge_records(deduplicated(stream, dedup), dedup=False)
-    agg = valid.groupBy("gid", "sid", "usid", "stat_date").agg(
+    agg = valid.groupBy(user_key("gid", "sid", "usid").alias("user"), "stat_date").agg(
         F.sum(F.col("charge").cast("bigint")).alias("sumcharge"),
         F.max("optime").alias("maxchargetime"),
         F.count(F.lit(1)).alias("n_charges"),
     )
 
     def keyed(batch: DataFrame) -> DataFrame:
-        user = user_key("gid", "sid", "usid")
         return batch.select(
-            salted_row_key(user, charge_key(user, F.date_format("stat_date", "yyyy-MM-dd"))).alias("ROW1"),
+            salted_row_key("user", charge_key("user", F.date_format("stat_date", "yyyy-MM-dd"))).alias("ROW1"),
             "sumcharge",
             "maxchargetime",
             "n_charges",
@@ -138,13 +138,24 @@ def fold_hot_keys(log: ChangeLog, min_share: float = 0.05) -> DataFrame:
     )
 
 
+CHARGE_WINDOW_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("gid", StringType()),
+        StructField("revenue", LongType()),
+        StructField("n_charges", LongType()),
+    ]
+)
+
+
 def hourly_charge_windows(
-    stream: DataFrame, path: str, checkpoint: str, delay: str = "2 hours", available_now=False, trigger="4 seconds"
-) -> StreamingQuery:
+    spark: SparkSession, stream: DataFrame, log_path: str, checkpoint: str, delay: str = "2 hours", available_now=False, trigger="4 seconds"
+):
     """Hourly charge sums per gid by event time; records later than ``delay`` behind the watermark are dropped.
 
-    Windows are emitted once the watermark passes their end (append mode) to
-    Parquet files; the file sink and checkpoint make the output exactly once.
+    Each batch logs the windows that it changed, so a window can be read while
+    it is still open, and the last ones are there when the stream ends.
     """
     valid = rec.charge_records(stream, dedup=False).withWatermark("event_time", delay)
     valid = valid.dropDuplicatesWithinWatermark(rec.RECORD_ID)
@@ -154,6 +165,29 @@ def hourly_charge_windows(
     out = agg.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "gid", "revenue", "n_charges"
     )
+    log = ChangeLog(spark, log_path, CHARGE_WINDOW_SCHEMA)
+    return _start(out, foreach_batch_to(log), checkpoint, available_now, trigger), log
+
+
+def charge_enrichment(
+    stream: DataFrame, reg: DataFrame, path: str, checkpoint: str, available_now=False, trigger="4 seconds", dedup=True
+) -> StreamingQuery:
+    """Every valid charge with its payer's stored registration, written once as Parquet files under ``path``.
+
+    ``reg`` is read anew for each micro-batch.  A charge whose user has no
+    registration stays, with NULL registration columns.  The file sink and the
+    checkpoint make the output exactly once across restarts; no record is
+    dropped for lateness.
+    """
+    charges = rec.charge_records(deduplicated(stream, dedup), dedup=False).select(
+        "partition", "offset", salted_row_key(user_key("gid", "sid", "usid")).alias("user_row1"), "stat_date", "charge"
+    )
+    users = reg.select(F.col("ROW1").alias("user_row1"), F.lit(True).alias("known"), "channelid", "account", F.col("optime").alias("reg_optime"))
+    out = charges.join(users, "user_row1", "left").select(
+        "partition", "offset", "user_row1", "stat_date", "charge",
+        F.coalesce("known", F.lit(False)).alias("registered"), "channelid", "account",
+        F.datediff("stat_date", text_date(day_text("reg_optime"))).alias("days_since_reg"),
+    )
     w = out.writeStream.outputMode("append").format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
     return w.start()
