@@ -9,13 +9,17 @@ output table.  Outputs and checkpoints go to a fresh folder under
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chargestream.operators import records as rec
 from chargestream.plans.versions import work_root
 from chargestream.schemas import REG_TABLE_SCHEMA
-from chargestream.sources import read_store, read_table, read_topic_stream
+from chargestream.sources import read_event_lines, read_store, read_table, read_topic_stream
 from chargestream.streaming import aggregates as agg
 from chargestream.streaming.charge_stream import ChargeTable, start_charge_stream
 
@@ -56,6 +60,32 @@ def charge_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _charge_table(spark, tables_dir).current()
 
 
+def charge_stream_compaction(
+    spark: SparkSession, tables_dir: str, batches: int = 4, intervals: Sequence[int] = (0, 2)
+) -> DataFrame:
+    """Seconds that each micro-batch takes as the change log grows, by snapshot interval (0: never).
+
+    The topic is cut into spans of arrival time of equal length, and each is
+    merged into the stored charge table in turn.  The batch that publishes a
+    snapshot includes its cost.
+    """
+    lines, store = read_event_lines(spark, tables_dir), read_table(spark, tables_dir, "charge_store")
+    arrival = F.unix_micros("kafka_ts")
+    low, high = lines.agg(F.min(arrival), F.max(arrival)).first()
+    spans = lines.withColumn("span", F.floor((arrival - F.lit(low)) * batches / (F.lit(high) - F.lit(low) + 1)))
+    found = []
+    for every in intervals:
+        table = ChargeTable(spark, f"{work_root(spark)}/charge_table")
+        table.ensure(store)
+        for batch in range(batches):
+            records = rec.distinct_records(spans.where(F.col("span") == batch).drop("span")).persist()
+            n, start = records.count(), time.perf_counter()
+            table.process_batch(records, batch, every)
+            found.append((every, batch, n, time.perf_counter() - start))
+            records.unpersist()
+    return spark.createDataFrame(found, "snapshot_every int, batch_id long, records long, seconds double")
+
+
 def charge_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows each micro-batch of the charge stream changed, tagged with its batch id."""
     return _charge_table(spark, tables_dir).log.read()

@@ -66,7 +66,7 @@ class ChangeLog:
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         if parts is not None and self.part:
-            df = df.where(F.col(self.part).isin(parts))
+            df = df.where(F.coalesce(self.part, F.lit("")).isin(parts))  # an empty folder name is read back as NULL
         return df
 
     def latest(self, keys: Sequence[str], after: int | None = None, before: int | None = None) -> DataFrame:

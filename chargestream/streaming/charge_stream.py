@@ -8,8 +8,9 @@ overwrite the change-log folder ``batch_id=N``.
 
 The table is the initial store (``snapshot/version=-1``, written once when
 the table is created) plus the change log; every ``compact_every`` batches a
-snapshot of the whole table is published, so a batch reads at most
-``compact_every`` log folders instead of the whole history.
+snapshot of the days changed since the last one is published.  So a batch reads
+at most ``compact_every`` log folders, and a snapshot costs as much as the days
+it touches, whatever the length of the history.
 """
 
 from __future__ import annotations
@@ -65,6 +66,11 @@ def row_day(df: DataFrame):
     return F.substring_index(df["ROW1"], ".", -1)
 
 
+def _days_of(df: DataFrame) -> list[str]:
+    """The distinct days of a table's rows; few, however many rows there are."""
+    return [r.day for r in df.select(row_day(df).alias("day")).distinct().collect()]
+
+
 STORED_SCHEMA = StructType(list(TABLE_SCHEMA.fields) + [StructField("day", StringType())])
 
 
@@ -80,53 +86,60 @@ class ChargeTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshots = VersionedTable(spark, f"{self.root}/snapshot")
+        self.snapshot_days = VersionedTable(spark, f"{self.root}/snapshot_days")
         self.log = ChangeLog(spark, f"{self.root}/log", TABLE_SCHEMA, part="day", part_of=row_day)
         self.dead_letter = ChangeLog(spark, f"{self.root}/dead_letter", DEAD_LETTER_SCHEMA)
-        self._versions: list[int] | None = None
+        self._days: dict[int, list[str]] | None = None
 
-    def _publish_snapshot(self, rows: DataFrame, version: int) -> None:
+    def _publish_snapshot(self, rows: DataFrame, version: int, days: list[str]) -> None:
+        self.snapshot_days.publish(self.spark.createDataFrame([(d,) for d in days], "day string"), version)
         self.snapshots.publish(rows.withColumn("day", row_day(rows)), version, partition_by=["day"])
-        if self._versions is not None:
-            self._versions = sorted(set(self._versions) | {version})
-
-    def _read_snapshot(self, version: int, days: list[str] | None) -> DataFrame:
-        df = self.spark.read.schema(STORED_SCHEMA).parquet(self.snapshots.data_path(version))
-        return df.where(F.col("day").isin(days)) if days is not None else df
+        if self._days is not None:
+            self._days[version] = days
 
     def ensure(self, initial: DataFrame | None) -> bool:
         """Create the table from ``initial`` (or empty) when absent; True when created."""
         if self.snapshots.exists():
             return False
         base = _typed(initial) if initial is not None else self.spark.createDataFrame([], TABLE_SCHEMA)
-        self._publish_snapshot(base, INITIAL)
+        self._publish_snapshot(base, INITIAL, _days_of(base))
         return True
 
-    def _committed_snapshots(self) -> list[int]:
-        """Committed snapshot versions (a short list), read once and then kept up to date in memory."""
-        if self._versions is None:
-            commits = self.spark.read.parquet(self.snapshots.commits_path)
-            self._versions = sorted(r[0] for r in commits.select("version").distinct().collect())
-        return self._versions
+    def _snapshots_before(self, batch: int | None) -> dict[int, list[str]]:
+        """The days in each committed snapshot; read once, then kept up to date in memory."""
+        if self._days is None:
+            self._days = {r.version: [] for r in self.spark.read.parquet(self.snapshots.commits_path).select("version").collect()}
+            held = self.spark.read.schema("day string, version int").parquet(f"{self.snapshot_days.root}/data")
+            for r in held.collect():
+                if r.version in self._days:
+                    self._days[r.version].append(r.day)
+        return {v: days for v, days in self._days.items() if batch is None or v < batch}
 
     def current(self, before: int | None = None, days: list[str] | None = None) -> DataFrame:
         """The table as of just before batch ``before`` (all batches when None), optionally only some days."""
-        versions = self._committed_snapshots()
-        usable = [v for v in versions if before is None or v < before]
-        snap = max(usable)
-        base = self._read_snapshot(snap, days).drop("day").withColumn("_v", F.lit(snap).cast("long"))
-        log = self.log.read(after=snap, before=before, parts=days).drop("day").withColumnRenamed("batch_id", "_v")
-        both = base.unionByName(log)
+        snapshots = self._snapshots_before(before)
+        newest = {day: v for v in sorted(snapshots) for day in snapshots[v] if days is None or day in days}
+        both = self.log.read(after=max(snapshots), before=before, parts=days).drop("day").withColumnRenamed("batch_id", "_v")
+        for v in set(newest.values()):
+            held = self.spark.read.schema(STORED_SCHEMA).parquet(self.snapshots.data_path(v))
+            held = held.where(F.coalesce("day", F.lit("")).isin([d for d in newest if newest[d] == v])).drop("day")
+            both = both.unionByName(held.withColumn("_v", F.lit(v).cast("long")))
         values = [c for c in TABLE_SCHEMA.fieldNames() if c != "ROW1"]
         g = both.groupBy("ROW1").agg(F.max_by(F.struct(*values), F.col("_v")).alias("r"))
         return g.select("ROW1", *[F.col(f"r.{c}").alias(c) for c in values])
 
+    def compact(self, batch_id: int) -> None:
+        """Publish a snapshot of the days that changed since the last one; the others stay in theirs."""
+        changed = self.log.read(after=max(self._snapshots_before(batch_id)), before=batch_id + 1)
+        days = [r.day for r in changed.select("day").distinct().collect()]
+        self._publish_snapshot(self.current(before=batch_id + 1, days=days), batch_id, days)
+
     def process_batch(self, records: DataFrame, batch_id: int, compact_every: int = 0) -> None:
         """Merge one micro-batch of deduplicated records into the table."""
         valid = rec.charge_records(records, dedup=False)
         totals = ch.daily_totals(valid).cache()
         touched = totals.select("ROW1")
-        # The batch's distinct days: a handful of values, used to prune stored folders.
-        days = [r[0] for r in totals.select(row_day(totals).alias("d")).distinct().collect()]
+        days = _days_of(totals)  # prunes the stored folders
         prior = self.current(before=batch_id, days=days).join(touched, "ROW1", "left_semi")
         merged = merge_charge_totals(prior, totals).join(touched, "ROW1", "left_semi")
         self.log.write(merged, batch_id)
@@ -136,7 +149,7 @@ class ChargeTable:
         self.dead_letter.write(dead, batch_id)
         totals.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
-            self._publish_snapshot(self.current(before=batch_id + 1), batch_id)
+            self.compact(batch_id)
 
 
 def start_charge_stream(

@@ -136,3 +136,26 @@ def test_route_counts_without_dedup_on_a_source_without_copies(spark, data_dir):
             k = brute.route(brute.parse(v))
             want[k] = want.get(k, 0) + 1
     assert want and got == want
+
+
+def test_snapshots_hold_only_the_days_changed_since_the_last_one(spark):
+    root, schema = tempfile.mkdtemp(), "ROW1 string, sumcharge string, maxchargetime string, charge string, optime string, deviceId string"
+    stored = [(f"1|g_s_u.{day}", "100", None, None, None, None) for day in ("2026-03-01", "2026-03-02", "", "no day")]
+    table = ChargeTable(spark, root)
+    table.ensure(spark.createDataFrame(stored, schema))
+
+    def charge(i, day):  # made-up messages of one user
+        value = f'{{"tbl":"Logtbl","oper":"opcharge","gid":"g","sid":"s","usid":"u","optime":"{day} 10:00:00","charge":"{i}"}}'
+        return spark.createDataFrame([("t", 0, i, None, None, value)], "topic string, partition int, offset long, kafka_ts timestamp, key string, value string")
+
+    days = ["2026-03-01", "2026-03-01", "2026-03-03", "2026-03-03", "2026-03-01"]
+    for i, day in enumerate(days):
+        table.process_batch(charge(i, day), i, compact_every=2)
+    held = {v: {r.ROW1[-10:] for r in spark.read.parquet(table.snapshots.data_path(v)).collect()} for v in (1, 3)}
+    assert held == {1: {"2026-03-01"}, 3: {"2026-03-03"}}
+    want = {r[0]: 100 for r in stored}
+    for i, day in enumerate(days):
+        key = f"{brute.masked_hash('g_s_u')}|g_s_u.{day}"
+        want[key] = want.get(key, 0) + i
+    for again in (table, ChargeTable(spark, root)):
+        assert {r.ROW1: r.sumcharge for r in again.current().collect()} == want
