@@ -1,10 +1,11 @@
-"""Mix sources to target weights, in exact amounts, over output shards.
+"""Mix sources to target weights over output shards, document by document.
 
 1. Each source gets a target number of words by weight, at most ``repeats``
    times its own size; what a full source cannot take is shared out again.
 2. A source's documents stand in a random but repeatable order, once per
-   repeat.  The mix takes the first *target* words of that row, so every
-   source meets its target exactly; the last document is cut if need be.
+   repeat.  The mix takes documents from the start of that row up to the
+   target.  The one that stands across it is taken whole or not at all,
+   whichever comes nearer, so no text is cut.
 3. The row is divided into blocks.  A splitting tree deals each source's exact
    number of blocks to the output shards: every node draws its left half's
    share from a multivariate hypergeometric distribution.  So shards are equal
@@ -30,6 +31,7 @@ from chargestream.sources import read_table
 
 
 WORD = r"[^\x20\x09-\x0D]+"
+MOST_BLOCKS = 100_000_000  # the draw takes up to a billion
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], share: float, repeats: int) -> np.ndarray:
@@ -78,11 +80,12 @@ def mix(
 ) -> DataFrame:
     """``docs`` with the columns ``size, source_size, target, takes`` (replaced where they exist).
 
-    ``takes`` holds, for each repeat that the mix uses, the number of ``words``
-    taken from the text's start, the output ``shard``, and ``place``, the key
-    that shuffles the shard.  Sources take the ``weights`` in turn, by code
+    ``takes`` holds, for each repeat that the mix uses, the output ``shard`` and
+    ``place``, the key that shuffles the shard.  Blocks have ``block_words``
+    words, or more where there would be over ``MOST_BLOCKS`` of them.  Sources take the ``weights`` in turn, by code
     point, NULL last.  Texts that are NULL or have no words have size 0 and
-    are never taken.  Repeated rows count as documents of their own.
+    are never taken.  Repeated rows count as documents of their own, and
+    without rows the result is empty.
     """
     rows = docs.drop("source_size", "target", "takes").withColumn(
         "size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -93,6 +96,7 @@ def mix(
     rng = np.random.default_rng(seed)
     wanted = targets([r.n for r in by_source], [weights[i % len(weights)] for i in range(len(by_source))], share, repeats)
     words = np.rint(wanted).astype(np.int64)
+    block_words = max(block_words, int(words.sum()) // MOST_BLOCKS + 1)
     blocks = -(-words // block_words)
     bounds = np.cumsum(split_blocks(blocks, shards, rng), axis=0)
     plan = docs.sparkSession.createDataFrame(
@@ -102,40 +106,38 @@ def mix(
         ],
         "_of string, source_size long, target double, _take long, _blocks long, _step long, _bounds array<long>",
     )
-    rows = running_total(rows, source, F.col(key), F.col("size"), "_before")
+    # Different texts under one id have an order too, so reruns agree.
+    rows = running_total(rows, source, F.struct(F.col(key), F.xxhash64(text)), F.col("size"), "_before")
     rows = rows.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_of")))  # one row per source
 
     def take(repeat: int) -> Column:
         at = F.col("_before") + repeat * F.col("source_size")
+        taken = (F.col("size") > 0) & (2 * at + F.col("size") <= 2 * F.col("_take"))
         block = F.pmod(F.floor(at / block_words) * F.col("_step"), F.greatest("_blocks", F.lit(1)))
-        return F.struct(
-            F.least("size", F.greatest(F.col("_take") - at, F.lit(0))).alias("words"),
+        step = F.struct(
             F.size(F.filter("_bounds", lambda end: end <= block)).alias("shard"),
             F.xxhash64(key, F.lit(repeat), F.lit(seed)).alias("place"),
         )
+        return F.when(taken, step)
 
-    takes = F.filter(F.array(*[take(i) for i in range(repeats)]), lambda t: t.words > 0)
+    takes = F.filter(F.array(*[take(i) for i in range(repeats)]), lambda t: t.isNotNull())
     return rows.withColumn("takes", takes).drop("_before", "_of", "_take", "_blocks", "_step", "_bounds")
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row for each time a document is taken.
 
-    Rows lie by output shard, shuffled inside it.  A text that is taken in
-    part ends after the last word taken.
+    Rows lie by output shard, shuffled inside it.
     """
     own = {c: f"_{i}" for i, c in enumerate(docs.columns)}  # no column of ``docs`` can clash
     taken = mix(docs.toDF(*own.values()), own[key], own[text], own[source], **options).withColumn("take", F.explode("takes"))
-    words = F.regexp_extract_all(F.col(own[text]), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    part = F.array_join(F.slice(words, F.lit(1), F.col("take.words").cast("int")), "")
-    rows = taken.withColumn(own[text], F.when(F.col("take.words") < F.col("size"), part).otherwise(F.col(own[text])))
-    rows = rows.select(*own.values(), F.col("take.shard").alias("shard"), F.col("take.place").alias("place"))
+    rows = taken.select(*own.values(), F.col("take.shard").alias("shard"), F.col("take.place").alias("place"))
     rows = rows.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
     return rows.select(*[F.col(new).alias(c) for c, new in own.items()])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted."""
+    """How many words of each document the mix takes, repeats counted, and the output shard of each take."""
     plan = mix(read_table(spark, tables_dir, "documents"))
-    taken = F.aggregate("takes", F.lit(0).cast("long"), lambda total, t: total + t.words)
-    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    taken = F.size("takes") * F.col("size")
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.col("takes.shard").alias("shards"))

@@ -42,14 +42,14 @@ def test_shards_are_gapless_and_grow_into_the_new_one(spark, tmp_path):
     assert sharding.assign_shards(docs.limit(0), "doc_id", 3).count() == 0
 
 
-def test_mixed_documents_are_whole_but_for_the_last(spark):
+def test_mixed_documents_are_whole(spark):
     docs = spark.createDataFrame(DOCS, SCHEMA)
     got = mixing.mixed_documents(docs)
     assert got.columns == docs.columns
-    takes = [(r.doc_id, t.words) for r in mixing.mix(docs).collect() for t in r.takes]
+    takes = [r.doc_id for r in mixing.mix(docs).collect() for _ in r.takes]
     text, rows = {r[0]: r[1] for r in DOCS}, got.collect()
-    assert sorted((r.doc_id, len(r.text.split())) for r in rows) == sorted(takes)
-    assert all(text[r.doc_id].startswith(r.text) for r in rows)
+    assert sorted(r.doc_id for r in rows) == sorted(takes)
+    assert all(text[r.doc_id] == r.text for r in rows)
 
 
 def test_targets_share_out_what_full_sources_leave():
@@ -64,23 +64,30 @@ def test_mix_meets_every_target(spark, tmp_path):
     assert sorted(got) == sorted(mixing.document_mix(spark, str(tmp_path)).collect())
     assert Counter(r.doc_id for r in got) == Counter(r[0] for r in DOCS)
     source, words = {r[0]: r[2] for r in DOCS}, {r[0]: len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in DOCS}
-    taken, target = Counter(), {}
+    taken, target, longest = Counter(), {}, Counter()
     for r in got:
-        assert r["size"] == words[r.doc_id] and 0 <= r.taken <= 2 * r["size"]
+        assert r["size"] == words[r.doc_id] and r.taken == len(r.shards) * r["size"] <= 2 * r["size"]
+        longest[source[r.doc_id]] = max(longest[source[r.doc_id]], r["size"])
         taken[source[r.doc_id]] += r.taken
         target[source[r.doc_id]] = r.target
-    assert all(abs(taken[s] - t) <= 1 for s, t in target.items())
+    assert all(abs(taken[s] - t) <= longest[s] / 2 + 1 for s, t in target.items())
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
 def test_shards_of_the_mix_are_even(spark):
-    docs = spark.createDataFrame(DOCS, SCHEMA)
-    plan = mixing.mix(docs, shards=4, block_words=50)
-    words = Counter()
-    for r in plan.selectExpr("inline(takes)").collect():
-        words[r.shard] += r.words
-    total = sum(words.values())
-    assert set(words) <= {0, 1, 2, 3} and total > 0
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'ten words ' || repeat('w ', 8) AS text", "IF(id % 3 = 0, 'a', 'b') AS source")
+    rows = mixing.mix(docs, shards=4, block_words=50).selectExpr("source", "inline(takes)").groupBy("shard").count().collect()
+    counts = [r["count"] for r in rows]
+    assert len(counts) == 4 and sum(counts) == 9000
+    assert max(counts) - min(counts) < 0.05 * 2250
+
+
+def test_equal_ids_with_different_texts_are_taken_alike(spark):
+    rows = [(1, " ".join(["w"] * n), "a", 0) for n in range(1, 60)]
+    taken = [
+        sorted((r["size"], len(r.takes)) for r in mixing.mix(spark.createDataFrame(order, SCHEMA)).collect()) for order in (rows, rows[::-1])
+    ]
+    assert taken[0] == taken[1]
 
 
 def test_split_blocks_is_exact():
