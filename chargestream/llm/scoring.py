@@ -1,16 +1,20 @@
-"""Score whole texts with a bigram model of the corpus itself.
+"""Score whole texts with a trigram model of the corpus itself.
 
-The probability of word ``z`` after ``x`` is ``(c(xz) + M q(z)) / (c(x) + M)``,
-with counts ``c``, a discounted word probability ``q`` and a prior weight ``M``.
-Every token of a text is also the context of one other token (the end stands
-before the first), so a text's score is a sum of terms that each need the
-counts of one word and of the words before it.  Hence one shuffle is enough:
+The probability of word ``z`` after ``x y`` falls back level by level::
+
+    q(z)      = (c(z) - D) / (N + 1)
+    p(z|y)    = (c(yz) + M2 q(z)) / (c(y) + M2)
+    p(z|x y)  = (c(xyz) + M3 p(z|y)) / (c(xy) + M3)
+
+with counts ``c`` of ``N`` training tokens; unknown words share what the
+discount ``D`` leaves.  Texts begin after two ends.
 
 1. Tokens are dealt by word to shards of bounded size, packed in arrays.  Very
    frequent words are counted beforehand and dealt by word and context.
 2. A shard counts its training tokens, builds its part of the trie, maps it
-   from a temporary file, and looks up all its tokens.
-3. The sums of each text from all shards are added up.
+   from a temporary file, and looks up the counts for all its tokens.
+3. The counts go back to their texts.  There the counts of a token's context are
+   those found for the token before it, so the three levels can be combined.
 """
 
 from __future__ import annotations
@@ -24,15 +28,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargestream.llm.trie import Trie, build
+from chargestream.llm.trie import CONTEXT, Trie, build, count_table
 from chargestream.llm.words import mix, word_hashes
 from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 END = np.uint64(0x1D8E4E27C47D124F)
-PRIOR, DISCOUNT = 300.0, 0.8
-SHARD_TOKENS = 1_500_000
+PAIR_PRIOR, TRIPLE_PRIOR, DISCOUNT = 300.0, 3.0, 0.8
+SHARD_TOKENS = 1_000_000
 BLOCK_DOCS = 2000
+SUM_TOKENS = 1 << 19  # tokens of a block whose terms are computed at once
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,8 +49,22 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, n
 
 
-def _count(docs: DataFrame, chosen: np.ndarray | None, share: float) -> dict[int, int]:
-    """Training counts of the ``chosen`` words, or else rough ones of words above a share of all tokens; key 0 has the total."""
+def _planes(x: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compress better."""
+    return x.view(np.uint8).reshape(len(x), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _count(docs: DataFrame, chosen: np.ndarray | None, shards: int) -> dict[int, int]:
+    """Training counts of the ``chosen`` words, or else rough ones of all words that could fill a quarter of a shard.
+
+    Key 0 has the total.  Rough counts leave out blocks in which a word is rare,
+    at most half of that quarter, so no such word is missed.
+    """
+    share = 1 / (8 * shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -59,10 +78,11 @@ def _count(docs: DataFrame, chosen: np.ndarray | None, share: float) -> dict[int
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["word", "n"])
 
     found = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r.word & (1 << 64) - 1: r.n for r in found.collect()}  # as many rows as words can have that share
+    most = found.orderBy(F.desc("n")).limit(8 * shards + 1)  # no more words can have that share
+    return {r.word & (1 << 64) - 1: r.n for r in most.collect()}
 
 
-PACKED = "shard int, block long, trained int, words binary, times binary, before binary, docs binary, ids binary"
+PACKED = "shard int, block long, trained long, words binary, times binary, near binary, far binary, places binary, ids binary"
 
 
 def _deal(shards: int, hot: np.ndarray):
@@ -75,101 +95,122 @@ def _deal(shards: int, hot: np.ndarray):
             for lo in range(0, b.num_rows, BLOCK_DOCS):
                 part = b.slice(lo, BLOCK_DOCS)
                 tokens, before, n = _tokens(part.column("text"))
+                far = np.where(before == END, END, np.concatenate(([END], before[:-1])))
+                far = (far >> np.uint64(32)).astype(np.uint32)
                 near = (mix(before ^ tokens) >> np.uint64(32)).astype(np.uint32)  # the context relative to its word
-                doc = np.repeat(np.arange(len(n), dtype=np.uint16), n)
                 shard = tokens % np.uint64(shards)
                 spread = np.isin(tokens, hot)
                 shard[spread] = near[spread] % np.uint64(shards)
-                order = np.lexsort((tokens, shard))
-                tokens, near, doc, shard = tokens[order], near[order], doc[order], shard[order]
+                places = np.lexsort((tokens, shard)).astype(np.uint32)
+                tokens, near, far, shard = tokens[places], near[places], far[places], shard[places]
                 cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
-                trained = len(n) - int(np.sum(part.column("held_out").to_numpy(zero_copy_only=False)))
+                held = part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+                trained = int(n[~held].sum())
                 rows = []
                 for s, (a, z) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
                     if z > a:
                         first = np.flatnonzero(np.concatenate(([True], tokens[a + 1 : z] != tokens[a : z - 1])))
                         times = np.diff(np.append(first, z - a)).astype(np.uint32)
-                        rows.append((s, block, trained, tokens[a:z][first].tobytes(), times.tobytes(), near[a:z].tobytes(), doc[a:z].tobytes(), None))
+                        rows.append((s, block, trained, tokens[a:z][first].tobytes(), _planes(times), near[a:z].tobytes(), far[a:z].tobytes(), _planes(places[a:z]), None))
                 ids = pa.ipc.new_stream(sink := pa.BufferOutputStream(), (names := part.select(["doc_id", "held_out"])).schema)
                 ids.write_batch(names)
                 ids.close()
-                rows.append((block // 7 % shards, block, trained, None, None, n.astype(np.int64).tobytes(), None, sink.getvalue().to_pybytes()))
+                rows.append((block // 7 % shards, block, trained, None, None, None, None, n.astype(np.int64).tobytes(), sink.getvalue().to_pybytes()))
                 columns = list(zip(*rows, strict=True))
-                kinds = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 5]
+                kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 6]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in PACKED.split(", ")])
                 block += 1
 
     return deal
 
 
-SUMS = "block long, vocabulary long, docs binary, sums binary, ids binary, lengths binary"
+FOUND = "block long, vocabulary long, places binary, times binary, counts binary, pairs binary, triples binary, ids binary"
 
 
-def _score_shard(total: int, hot: dict[int, int]):
-    """Build a shard's trie from its training tokens and sum the terms of all its tokens by text."""
+def _look_up(hot: dict[int, int]):
+    """Build a shard's trie from its training tokens and find the counts for all its tokens."""
     frequent = np.array(sorted(hot), np.uint64)
     counts_of = np.array([hot[int(w)] for w in frequent], np.int64)
 
-    def score(rows: pa.Table) -> pa.Table:
+    def look_up(rows: pa.Table) -> pa.Table:
         rows = rows.to_pylist()
         texts = [r for r in rows if r["ids"] is None]
-        load = lambda name, kind: [np.frombuffer(r[name], kind) for r in texts]
-        out = [(r["block"], 0, None, None, r["ids"], r["before"]) for r in rows if r["ids"] is not None]
+        out = [(r["block"], 0, r["places"], None, None, None, None, r["ids"]) for r in rows if r["ids"] is not None]
         if texts:
-            words = np.concatenate([np.repeat(w, t) for w, t in zip(load("words", np.uint64), load("times", np.uint32), strict=True)])
-            before, docs = np.concatenate(load("before", np.uint32)), load("docs", np.uint16)
-            trained = np.concatenate([d < r["trained"] for d, r in zip(docs, texts, strict=True)])
-
-            nodes, at, n = np.unique(words[trained], return_inverse=True, return_counts=True)
-            own = ~np.isin(nodes, frequent)
-            n[~own] = counts_of[np.searchsorted(frequent, nodes[~own])]
-            pairs, seen = np.unique(at.astype(np.uint64) << np.uint64(32) | before[trained], return_counts=True)
-            node = (pairs >> np.uint64(32)).astype(np.int64)
-            prior = PRIOR * (n - DISCOUNT) / (total + 1)
-            pointers = np.searchsorted(node, np.arange(len(nodes) + 1))
+            heads = [np.frombuffer(r["words"], np.uint64) for r in texts]
+            times = [_from_planes(r["times"], np.uint32) for r in texts]
+            trained = np.concatenate([_from_planes(r["places"], np.uint32) < r["trained"] for r in texts])
+            near, far = (np.concatenate([np.frombuffer(r[name], np.uint32) for r in texts]) for name in ("near", "far"))
+
+            words, head = np.unique(np.concatenate(heads), return_inverse=True)
+            word = np.repeat(head, np.concatenate(times))
+            n = np.bincount(word[trained], minlength=len(words))
+            shared = np.isin(words, frequent)  # their tokens lie in many shards
+            n[shared] = counts_of[np.searchsorted(frequent, words[shared])]
+            below, keys, kept = [], [], n > 0
+            place = word
+            for context in (near, far):
+                key, place = np.unique(place.astype(np.uint64) << CONTEXT | context, return_inverse=True)
+                seen, parent = np.bincount(place[trained], minlength=len(key)), (key >> CONTEXT).astype(np.int64)
+                rank, kept = np.cumsum(kept) - 1, seen > 0
+                below.append((rank[parent[kept]].astype(np.uint64) << CONTEXT | key[kept] & np.uint64((1 << 32) - 1), seen[kept]))
+                keys.append((parent, key & np.uint64((1 << 32) - 1), place))
             with tempfile.TemporaryFile() as file:
-                file.write(build(nodes, n, pointers, pairs.astype(np.uint32), np.log10(seen + prior[node])))
+                file.write(build(words[n > 0], n[n > 0], below))
                 file.flush()
                 trie = Trie(np.memmap(file, np.uint8, "r"))
-                distinct, place = np.unique(words, return_inverse=True)
-                node = trie.find(distinct)[place]
-                known = node >= 0
-                c = np.zeros(len(words))
-                c[known] = trie.counts[node[known]]
-                also = np.isin(distinct, frequent)[place] & ~known  # frequent words whose training tokens lie elsewhere
-                c[also] = counts_of[np.searchsorted(frequent, words[also])]
-                term = np.zeros(len(words))  # of unknown words: added when the vocabulary's size is known
-                term[known] = trie.value(node[known], before[known])
-            unseen = (c > 0) & (np.isnan(term) | also)
-            term[unseen] = np.log10(PRIOR * (c[unseen] - DISCOUNT) / (total + 1))
-            term -= np.log10(c + PRIOR)
-            done, vocabulary = 0, int(own.sum())
-            for r, doc in zip(texts, docs, strict=True):
-                part = slice(done, done + len(doc))
-                names, place = np.unique(doc, return_inverse=True)
-                sums = [np.bincount(place, x[part]) for x in (term, np.log10(c + 1), c > 0)]
-                out.append((r["block"], vocabulary, names.tobytes(), np.array(sums, np.float32).tobytes(), None, None))
-                done, vocabulary = part.stop, 0
+                nodes = trie.find(words)
+                count = np.where(nodes >= 0, trie.counts[nodes] if len(trie.counts) else 0, 0).astype(np.float32)
+                codes = []
+                for level, (parent, context, place) in enumerate(keys):
+                    nodes, code = trie.below(level, nodes[parent], context)
+                    codes.append(code[place])
+            at, top, vocabulary = 0, 0, int(((n > 0) & ~shared).sum())
+            for r, own in zip(texts, times, strict=True):
+                part = slice(at, at + int(own.sum()))
+                counts = count[head[top : top + len(own)]]
+                out.append((r["block"], vocabulary, r["places"], r["times"], _planes(counts), *[_planes(c[part]) for c in codes], None))
+                at, top, vocabulary = part.stop, top + len(own), 0
         columns = list(zip(*out, strict=True))
-        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
-        return pa.table({x.split()[0]: pa.array(c, k) for x, c, k in zip(SUMS.split(", "), columns, kinds, strict=True)})
+        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 6]
+        return pa.table({x.split()[0]: pa.array(c, k) for x, c, k in zip(FOUND.split(", "), columns, kinds, strict=True)})
+
+    return look_up
 
-    return score
 
+def _score_block(total: int):
+    """Put the counts back in the order of the texts and add up each text's terms."""
+
+    def score(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        head = next(r for r in rows if r["ids"] is not None)
+        names, lengths = pa.ipc.open_stream(head["ids"]).read_all(), np.frombuffer(head["places"], np.int64)
+        ends = np.cumsum(lengths)
+        count, pairs, triples = (np.zeros(int(ends[-1]), kind) for kind in (np.float32, np.uint16, np.uint16))
+        for r in rows:
+            if r["ids"] is None:
+                at = _from_planes(r["places"], np.uint32)
+                count[at] = np.repeat(_from_planes(r["counts"], np.float32), _from_planes(r["times"], np.uint32))
+                pairs[at], triples[at] = _from_planes(r["pairs"], np.uint16), _from_planes(r["triples"], np.uint16)
+        seen, sums = count_table(), np.zeros((3, len(lengths)))
+        for lo in range(0, len(count), SUM_TOKENS):
+            at = np.arange(lo, min(lo + SUM_TOKENS, len(count)))
+            text = np.searchsorted(ends, at, "right")
+            first = at == (ends - lengths)[text]
+            before = np.where(first, ends[text] - 1, at - 1)  # a text's own end also stands before it
+            own, context = count[at].astype(float), count[before].astype(float)
+            word = np.where(own > 0, (own - DISCOUNT) / (total + 1), 1)  # of unknown words: known when all shards are
+            pair = (seen[pairs[at]] + PAIR_PRIOR * word) / (context + PAIR_PRIOR)
+            both = np.where(first, context, seen[pairs[before]])
+            triple = (seen[triples[at]] + TRIPLE_PRIOR * pair) / (both + TRIPLE_PRIOR)
+            for k, x in enumerate((np.log10(triple), np.log10(own + 1), own > 0)):
+                sums[k] += np.bincount(text, x, len(lengths))
+        columns = {"n_tokens": lengths, "n_known": np.rint(sums[2]).astype(np.int64), "term": sums[0], "base": sums[1]}
+        for name, values in columns.items():
+            names = names.append_column(name, pa.array(values))
+        return names.append_column("vocabulary", pa.array([sum(r["vocabulary"] for r in rows)] + [0] * (len(names) - 1), pa.int64()))
 
-def _add_up(rows: pa.Table) -> pa.Table:
-    """Sums of one block's texts from all shards."""
-    rows = rows.to_pylist()
-    head = next(r for r in rows if r["ids"] is not None)
-    names = pa.ipc.open_stream(head["ids"]).read_all()
-    total = np.zeros((3, len(names)))
-    for r in rows:
-        if r["ids"] is None:
-            total[:, np.frombuffer(r["docs"], np.uint16)] += np.frombuffer(r["sums"], np.float32).reshape(3, -1)
-    columns = {"n_tokens": np.frombuffer(head["lengths"], np.int64), "n_known": np.rint(total[2]).astype(np.int64), "term": total[0], "base": total[1]}
-    for name, values in columns.items():
-        names = names.append_column(name, pa.array(values))
-    return names.append_column("vocabulary", pa.array([sum(r["vocabulary"] for r in rows)] + [0] * (len(names) - 1), pa.int64()))
+    return score
 
 
 def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -178,23 +219,25 @@ def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
     Rows where ``held_out`` is true are scored but not learned from.  A NULL or
     empty text is one token, its end.  Scores are base-10 logarithms;
     ``base_score`` is that of single words with one added to each count.
+    Repeated rows are learned from and scored each time; an empty table gives
+    no rows.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     seen = docs.where(~F.col("held_out"))
-    rough = _count(seen, None, 1 / 2000)
-    total = rough.pop(0, 0)
     every = docs.count() + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6  # about the number of tokens
     shards = 1 + every // SHARD_TOKENS
-    frequent = np.array([w for w, n in rough.items() if 4 * shards * n > total], np.uint64)
-    hot = _count(seen, frequent, 0) if len(frequent) else {}
+    rough = _count(seen, None, shards)
+    total = rough.pop(0, 0)
+    frequent = np.array([w for w, n in rough.items() if 8 * shards * n > total], np.uint64)
+    hot = _count(seen, frequent, shards) if len(frequent) else {}
     hot.pop(0, None)
     packed = docs.mapInArrow(_deal(shards, frequent), PACKED)
-    sums = packed.groupBy("shard").applyInArrow(_score_shard(total, hot), SUMS)
+    found = packed.groupBy("shard").applyInArrow(_look_up(hot), FOUND)
     kind = dict(docs.dtypes)["doc_id"]
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, term double, base double, vocabulary long"
-    scored = stored(sums.groupBy("block").applyInArrow(_add_up, schema), "scores")
+    scored = stored(found.groupBy("block").applyInArrow(_score_block(total), schema), "scores")
     v = (scored.agg(F.sum("vocabulary")).first()[0] or 0) + len(hot)
-    unknown = float(np.log10(PRIOR * (DISCOUNT * v + 1) / (total + 1)))
+    unknown = float(np.log10((DISCOUNT * v + 1) / (total + 1)))
     return scored.select(
         "doc_id",
         "held_out",

@@ -18,13 +18,18 @@ def brute(rows):
     """Base and model score of each text from plain counts."""
     seen = [tokens(t) for i, t in rows if zlib.crc32(str(i).encode()) % 7 != 2]
     one, two = Counter(w for t in seen for w in t), Counter(p for t in seen for p in zip([None, *t], t))
-    n, v, m = sum(one.values()), len(one), scoring.PRIOR
+    three = Counter(p for t in seen for p in zip([None, None, *t], [None, *t], t))
+    n, v = sum(one.values()), len(one)
     out = []
     for i, text in rows:
         t = tokens(text)
         base = sum(math.log10((one[w] + 1) / (n + v + 1)) for w in t)
         q = lambda w: ((one[w] - scoring.DISCOUNT) if one[w] else scoring.DISCOUNT * v + 1) / (n + 1)
-        score = sum(math.log10((two[x, w] + m * q(w)) / (one[x] + m)) for x, w in zip([None, *t], t))
+        score = 0
+        for k, (x, y, z) in enumerate(zip([None, None, *t], [None, *t], t)):
+            pair = (two[y, z] + scoring.PAIR_PRIOR * q(z)) / (one[y] + scoring.PAIR_PRIOR)
+            before = two[x, y] if k else one[None]
+            score += math.log10((three[x, y, z] + scoring.TRIPLE_PRIOR * pair) / (before + scoring.TRIPLE_PRIOR))
         out.append((i, len(t), sum(one[w] > 0 for w in t), n, base, score))
     return sorted(out)
 
@@ -40,7 +45,8 @@ def test_scores_match_plain_counts(spark, monkeypatch, size):
     got = sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in got.collect())
     for a, b in zip(got, brute(rows), strict=True):
         assert a[:4] == b[:4]
-        assert a[4] == pytest.approx(b[4], rel=1e-4) and a[5] == pytest.approx(b[5], rel=1e-3, abs=2e-3)
+        rounding = trie.STEP * a[1]  # each term is off by one step at most
+        assert a[4] == pytest.approx(b[4], rel=1e-6) and a[5] == pytest.approx(b[5], rel=1e-9, abs=rounding)
 
 
 def test_sorted_numbers_come_back():
@@ -51,6 +57,11 @@ def test_sorted_numbers_come_back():
             assert (trie.Sorted(*trie.encode_sorted(x))[np.arange(n)] == x).all()
 
 
+def test_small_counts_are_kept_exactly():
+    n = np.arange(1, 2000)
+    assert (trie.count_table()[trie.quantise(n)] == n).all()
+
+
 def test_model_beats_single_words_on_held_out_texts(spark, data_dir):
     got = scoring.document_scores(spark, f"{data_dir}/sf0.01").where("held_out")
     model, base = got.selectExpr("sum(score)", "sum(base_score)").first()
