@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from chargestream.sources import read_table
 END = np.uint64(0x1D8E4E27C47D124F)
 PAIR_PRIOR, TRIPLE_PRIOR, DISCOUNT = 300.0, 3.0, 0.8
 SHARD_TOKENS = 1_000_000
-BLOCK_DOCS = 2000
+BLOCK_BYTES = 8 << 20  # of text whose tokens are dealt together
 SUM_TOKENS = 1 << 19  # tokens of a block whose terms are computed at once
 
 
@@ -49,13 +50,28 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, n
 
 
-def _planes(x: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which compress better."""
-    return x.view(np.uint8).reshape(len(x), -1).T.tobytes()
+def _packed(x: np.ndarray) -> bytes:
+    """Compressed: all first bytes, then all second bytes and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(x.view(np.uint8).reshape(len(x), -1).T.tobytes())
 
 
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BLOCK_BYTES``; a longer text ends its batch."""
+    held, size = [], 0
+    for b in batches:
+        for lo in range(0, b.num_rows, 50):
+            held.append(b.slice(lo, 50))
+            size += held[-1].nbytes
+            if size >= BLOCK_BYTES:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def _count(docs: DataFrame, chosen: np.ndarray | None, shards: int) -> dict[int, int]:
@@ -67,64 +83,72 @@ def _count(docs: DataFrame, chosen: np.ndarray | None, shards: int) -> dict[int,
     share = 1 / (8 * shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for lo in range(0, b.num_rows, BLOCK_DOCS):
-                tokens = _tokens(b.column(0).slice(lo, BLOCK_DOCS))[0]
-                total = len(tokens)
-                word, n = np.unique(tokens if chosen is None else tokens[np.isin(tokens, chosen)], return_counts=True)
-                if chosen is None:
-                    word, n = word[n > share * total], n[n > share * total]
-                rows = [np.append(word, np.uint64(0)).view(np.int64), np.append(n, total)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["word", "n"])
+        for b in _blocks(batches):
+            tokens = _tokens(b.column(0))[0]
+            total = len(tokens)
+            word, n = np.unique(tokens if chosen is None else tokens[np.isin(tokens, chosen)], return_counts=True)
+            if chosen is None:
+                word, n = word[n > share * total], n[n > share * total]
+            rows = [np.append(word, np.uint64(0)).view(np.int64), np.append(n, total)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["word", "n"])
 
     found = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     most = found.orderBy(F.desc("n")).limit(8 * shards + 1)  # no more words can have that share
     return {r.word & (1 << 64) - 1: r.n for r in most.collect()}
 
 
-PACKED = "shard int, block long, trained long, words binary, times binary, near binary, far binary, places binary, ids binary"
+PACKED = "shard int, block long, words binary, times binary, trained binary, near binary, far binary, order binary, ids binary"
 
 
 def _deal(shards: int, hot: np.ndarray):
-    """Arrow batches of ``text, held_out`` to one row for each block of texts and shard."""
+    """Arrow batches of ``text, held_out`` to one row for each block of texts and shard, and one with the block's ids.
+
+    A block's tokens are sorted by shard and word.  The rank of each token's
+    shard and word among the block's, in the order of the texts, is kept with
+    the ids; it is enough to find that sorted order again.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for b in batches:
-            b = b.take(pa.array(np.argsort(b.column("held_out").to_numpy(zero_copy_only=False), kind="stable")))
-            for lo in range(0, b.num_rows, BLOCK_DOCS):
-                part = b.slice(lo, BLOCK_DOCS)
-                tokens, before, n = _tokens(part.column("text"))
-                far = np.where(before == END, END, np.concatenate(([END], before[:-1])))
-                far = (far >> np.uint64(32)).astype(np.uint32)
-                near = (mix(before ^ tokens) >> np.uint64(32)).astype(np.uint32)  # the context relative to its word
-                shard = tokens % np.uint64(shards)
-                spread = np.isin(tokens, hot)
-                shard[spread] = near[spread] % np.uint64(shards)
-                places = np.lexsort((tokens, shard)).astype(np.uint32)
-                tokens, near, far, shard = tokens[places], near[places], far[places], shard[places]
-                cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
-                held = part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-                trained = int(n[~held].sum())
-                rows = []
-                for s, (a, z) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
-                    if z > a:
-                        first = np.flatnonzero(np.concatenate(([True], tokens[a + 1 : z] != tokens[a : z - 1])))
-                        times = np.diff(np.append(first, z - a)).astype(np.uint32)
-                        rows.append((s, block, trained, tokens[a:z][first].tobytes(), _planes(times), near[a:z].tobytes(), far[a:z].tobytes(), _planes(places[a:z]), None))
-                ids = pa.ipc.new_stream(sink := pa.BufferOutputStream(), (names := part.select(["doc_id", "held_out"])).schema)
-                ids.write_batch(names)
-                ids.close()
-                rows.append((block // 7 % shards, block, trained, None, None, None, None, n.astype(np.int64).tobytes(), sink.getvalue().to_pybytes()))
-                columns = list(zip(*rows, strict=True))
-                kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 6]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in PACKED.split(", ")])
-                block += 1
+        for part in _blocks(batches):
+            part = part.take(pa.array(np.argsort(part.column("held_out").to_numpy(zero_copy_only=False), kind="stable")))  # so each word's learned tokens come first
+            tokens, before, n = _tokens(part.column("text"))
+            learned = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool), n)
+            far = np.where(before == END, END, np.concatenate(([END], before[:-1])))
+            far = (far >> np.uint64(32)).astype(np.uint32)
+            near = (mix(before ^ tokens) >> np.uint64(32)).astype(np.uint32)  # the context relative to its word
+            shard = tokens % np.uint64(shards)
+            spread = np.isin(tokens, hot)
+            shard[spread] = near[spread] % np.uint64(shards)
+            order = np.lexsort((tokens, shard))
+            tokens, near, far, shard, learned = tokens[order], near[order], far[order], shard[order], learned[order]
+            new = np.concatenate(([True], (tokens[1:] != tokens[:-1]) | (shard[1:] != shard[:-1])))
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.cumsum(new) - 1
+            first = np.flatnonzero(new)
+            times = np.diff(np.append(first, len(order))).astype(np.uint32)
+            trained = np.add.reduceat(learned, first, dtype=np.uint32)
+            rows = []
+            cuts = np.searchsorted(shard[first], np.arange(shards + 1, dtype=np.uint64))
+            starts = np.append(first, len(order))[cuts]
+            for s, (a, z) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
+                if z > a:
+                    own = slice(starts[s], starts[s + 1])
+                    rows.append((s, block, tokens[first[a:z]].tobytes(), _packed(times[a:z]), _packed(trained[a:z]), near[own].tobytes(), far[own].tobytes(), None, None))
+            names = part.select(["doc_id", "held_out"]).append_column("n_tokens", pa.array(n.astype(np.int64)))
+            ids = pa.ipc.new_stream(sink := pa.BufferOutputStream(), names.schema)
+            ids.write_batch(names)
+            ids.close()
+            rows.append((block // 7 % shards, block, None, None, None, None, None, _packed(rank), sink.getvalue().to_pybytes()))
+            columns = list(zip(*rows, strict=True))
+            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 7]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in PACKED.split(", ")])
+            block += 1
 
     return deal
 
 
-FOUND = "block long, vocabulary long, places binary, times binary, counts binary, pairs binary, triples binary, ids binary"
+FOUND = "block long, shard int, vocabulary long, counts binary, pairs binary, triples binary, order binary, ids binary"
 
 
 def _look_up(hot: dict[int, int]):
@@ -135,15 +159,17 @@ def _look_up(hot: dict[int, int]):
     def look_up(rows: pa.Table) -> pa.Table:
         rows = rows.to_pylist()
         texts = [r for r in rows if r["ids"] is None]
-        out = [(r["block"], 0, r["places"], None, None, None, None, r["ids"]) for r in rows if r["ids"] is not None]
+        out = [(r["block"], -1, 0, None, None, None, r["order"], r["ids"]) for r in rows if r["ids"] is not None]
         if texts:
             heads = [np.frombuffer(r["words"], np.uint64) for r in texts]
-            times = [_from_planes(r["times"], np.uint32) for r in texts]
-            trained = np.concatenate([_from_planes(r["places"], np.uint32) < r["trained"] for r in texts])
+            times = [_unpacked(r["times"], np.uint32) for r in texts]
+            every = np.concatenate(times)
+            learned = np.concatenate([_unpacked(r["trained"], np.uint32) for r in texts])
+            trained = np.repeat(np.stack((np.ones_like(every), np.zeros_like(every)), 1).ravel() > 0, np.stack((learned, every - learned), 1).ravel())
             near, far = (np.concatenate([np.frombuffer(r[name], np.uint32) for r in texts]) for name in ("near", "far"))
 
             words, head = np.unique(np.concatenate(heads), return_inverse=True)
-            word = np.repeat(head, np.concatenate(times))
+            word = np.repeat(head, every)
             n = np.bincount(word[trained], minlength=len(words))
             shared = np.isin(words, frequent)  # their tokens lie in many shards
             n[shared] = counts_of[np.searchsorted(frequent, words[shared])]
@@ -169,10 +195,10 @@ def _look_up(hot: dict[int, int]):
             for r, own in zip(texts, times, strict=True):
                 part = slice(at, at + int(own.sum()))
                 counts = count[head[top : top + len(own)]]
-                out.append((r["block"], vocabulary, r["places"], r["times"], _planes(counts), *[_planes(c[part]) for c in codes], None))
+                out.append((r["block"], r["shard"], vocabulary, _packed(counts), *[_packed(c[part]) for c in codes], None, None))
                 at, top, vocabulary = part.stop, top + len(own), 0
         columns = list(zip(*out, strict=True))
-        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 6]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), *[pa.binary()] * 5]
         return pa.table({x.split()[0]: pa.array(c, k) for x, c, k in zip(FOUND.split(", "), columns, kinds, strict=True)})
 
     return look_up
@@ -182,16 +208,17 @@ def _score_block(total: int):
     """Put the counts back in the order of the texts and add up each text's terms."""
 
     def score(rows: pa.Table) -> pa.Table:
-        rows = rows.to_pylist()
-        head = next(r for r in rows if r["ids"] is not None)
-        names, lengths = pa.ipc.open_stream(head["ids"]).read_all(), np.frombuffer(head["places"], np.int64)
+        rows = sorted(rows.to_pylist(), key=lambda r: r["shard"])
+        head, rest = rows[0], rows[1:]
+        names = pa.ipc.open_stream(head["ids"]).read_all()
+        lengths = names["n_tokens"].to_numpy()
         ends = np.cumsum(lengths)
-        count, pairs, triples = (np.zeros(int(ends[-1]), kind) for kind in (np.float32, np.uint16, np.uint16))
-        for r in rows:
-            if r["ids"] is None:
-                at = _from_planes(r["places"], np.uint32)
-                count[at] = np.repeat(_from_planes(r["counts"], np.float32), _from_planes(r["times"], np.uint32))
-                pairs[at], triples[at] = _from_planes(r["pairs"], np.uint16), _from_planes(r["triples"], np.uint16)
+        rank = _unpacked(head["order"], np.uint32)
+        count = np.concatenate([_unpacked(r["counts"], np.float32) for r in rest])[rank]
+        order = np.argsort(rank, kind="stable")
+        pairs, triples = np.empty(len(rank), np.uint16), np.empty(len(rank), np.uint16)
+        pairs[order] = np.concatenate([_unpacked(r["pairs"], np.uint16) for r in rest])
+        triples[order] = np.concatenate([_unpacked(r["triples"], np.uint16) for r in rest])
         seen, sums = count_table(), np.zeros((3, len(lengths)))
         for lo in range(0, len(count), SUM_TOKENS):
             at = np.arange(lo, min(lo + SUM_TOKENS, len(count)))
@@ -205,7 +232,7 @@ def _score_block(total: int):
             triple = (seen[triples[at]] + TRIPLE_PRIOR * pair) / (both + TRIPLE_PRIOR)
             for k, x in enumerate((np.log10(triple), np.log10(own + 1), own > 0)):
                 sums[k] += np.bincount(text, x, len(lengths))
-        columns = {"n_tokens": lengths, "n_known": np.rint(sums[2]).astype(np.int64), "term": sums[0], "base": sums[1]}
+        columns = {"n_known": np.rint(sums[2]).astype(np.int64), "term": sums[0], "base": sums[1]}
         for name, values in columns.items():
             names = names.append_column(name, pa.array(values))
         return names.append_column("vocabulary", pa.array([sum(r["vocabulary"] for r in rows)] + [0] * (len(names) - 1), pa.int64()))
