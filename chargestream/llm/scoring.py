@@ -37,7 +37,7 @@ from chargestream.sources import read_table
 END = np.uint64(0x1D8E4E27C47D124F)
 PAIR_PRIOR, TRIPLE_PRIOR, DISCOUNT = 300.0, 3.0, 0.8
 SHARD_TOKENS = 1_000_000
-BLOCK_BYTES = 8 << 20  # of text whose tokens are dealt together
+BLOCK_BYTES = 12 << 20  # of text whose tokens are dealt together
 SUM_TOKENS = 1 << 19  # tokens of a block whose terms are computed at once
 
 
@@ -134,7 +134,7 @@ def _deal(shards: int, hot: np.ndarray):
             for s, (a, z) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
                 if z > a:
                     own = slice(starts[s], starts[s + 1])
-                    rows.append((s, block, tokens[first[a:z]].tobytes(), _packed(times[a:z]), _packed(trained[a:z]), near[own].tobytes(), far[own].tobytes(), None, None))
+                    rows.append((s, block, _packed(np.diff(tokens[first[a:z]], prepend=np.uint64(0))), _packed(times[a:z]), _packed(trained[a:z]), near[own].tobytes(), far[own].tobytes(), None, None))
             names = part.select(["doc_id", "held_out"]).append_column("n_tokens", pa.array(n.astype(np.int64)))
             ids = pa.ipc.new_stream(sink := pa.BufferOutputStream(), names.schema)
             ids.write_batch(names)
@@ -161,7 +161,7 @@ def _look_up(hot: dict[int, int]):
         texts = [r for r in rows if r["ids"] is None]
         out = [(r["block"], -1, 0, None, None, None, r["order"], r["ids"]) for r in rows if r["ids"] is not None]
         if texts:
-            heads = [np.frombuffer(r["words"], np.uint64) for r in texts]
+            heads = [np.cumsum(_unpacked(r["words"], np.uint64)) for r in texts]  # sorted, sent as differences
             times = [_unpacked(r["times"], np.uint32) for r in texts]
             every = np.concatenate(times)
             learned = np.concatenate([_unpacked(r["trained"], np.uint32) for r in texts])
