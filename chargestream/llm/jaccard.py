@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargestream.llm.words import distinct_shingles, mix
+from chargestream.llm.workers import frugal
 from chargestream.operators.graph import connected_components
 from chargestream.scratch import stored
 from chargestream.sources import read_table
@@ -67,6 +68,7 @@ def _parity(own: np.ndarray) -> bytes:
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """Over all texts, how many sets hold a shingle of each hash bucket."""
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FREQUENCY_BITS, np.int64)
         for b in batches:
@@ -87,6 +89,7 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent: int)
     # Rare first: the place of a bucket by frequency, then the hash itself.
     place = np.argsort(np.argsort(frequency, kind="stable")).astype(np.uint64) << np.uint64(64 - FREQUENCY_BITS)
 
+    @frugal
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             n = np.zeros(b.num_rows, np.int64)
@@ -139,6 +142,7 @@ def _candidate_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame
     """
     bits = _bit_map(wanted, "doc_id")
 
+    @frugal
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             b = b.filter(_marked(bits, b.column(2)))
@@ -210,6 +214,7 @@ def _shared_shingles(prefixes: DataFrame) -> DataFrame:
     several = stored(several.select("token"), "shared-tokens")
     bits = _bit_map(several, "token")
 
+    @frugal
     def drop_lone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             yield b.select([0, 1, 2, 3]).filter(_marked(bits, b.column(4)))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from chargestream.llm.urls import host_of
 from chargestream.llm.words import LOWER, text_bytes
+from chargestream.llm.workers import frugal
 from chargestream.scratch import stored
 from chargestream.sources import read_table
 
@@ -50,6 +51,7 @@ def _by_text(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 def learn_trigrams(rows: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarray:
     """Log-likelihood of each trigram bucket under each language, and under ``und`` in the last column."""
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BUCKETS), np.int64)
         for b in batches:
@@ -74,6 +76,7 @@ def text_evidence(table: np.ndarray, text: str | Column) -> Column:
     """Log-likelihoods of whole texts, one for each column of ``table``."""
 
     @F.arrow_udf("array<double>")
+    @frugal
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             out = np.zeros((len(column), table.shape[1]))

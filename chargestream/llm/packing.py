@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from chargestream.llm.bytebpe import WordBpe
 from chargestream.llm.words import LOWER
+from chargestream.llm.workers import frugal
 from chargestream.scratch import stored
 from chargestream.sources import read_table
 
@@ -37,8 +38,6 @@ CACHED_WORDS = 700_000
 BLOCK_PIECES = 1000
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe, which may begin a token with letters
 
-_ENCODERS: dict[str, Encoder] = {}  # by vocabulary; lives as long as the Python worker
-
 
 def _stem(word: bytes) -> bytes:
     """The word without the marks at its end, if a letter or digit stands before them."""
@@ -116,11 +115,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, widt
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = file.read()
 
+    @frugal
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        if vocabulary not in _ENCODERS:
-            _ENCODERS[vocabulary] = Encoder(vocabulary)
-        encoder = _ENCODERS[vocabulary]
+        encoder = Encoder(vocabulary)  # freed with the task
         dtype, end = encoder.dtype, np.array([END], encoder.dtype).tobytes()
         part, seen = TaskContext.get().partitionId(), np.zeros(width + 1, np.int64)
         for b in batches:
@@ -230,6 +228,7 @@ def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str =
         "key", "start", "length", "doc_tokens", (F.col("base") + F.col("nth")).alias("rank"), "ids"
     )
 
+    @frugal
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (b.slice(lo, BLOCK_PIECES) for b in batches for lo in range(0, b.num_rows, BLOCK_PIECES)):
             lengths, ranks = (b.column(i).to_numpy() for i in (2, 4))
