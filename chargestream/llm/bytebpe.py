@@ -96,9 +96,9 @@ class WordBpe:
                 ranks[bytes(map(letters.__getitem__, token.removesuffix(mark))) + b" " * bool(self.closes[i])] = i
         self.encoding = tiktoken.Encoding("word-bpe", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, one after the other, and where each word's end."""
-        ids = self.encoding.encode_to_numpy("".join([w + " " for w in words]), disallowed_special=())
+    def encode(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, each followed by a blank, and where each word's end."""
+        ids = self.encoding.encode_to_numpy(words, disallowed_special=())
         return ids, np.flatnonzero(self.closes[ids]) + 1
 
 

@@ -23,93 +23,125 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargestream.llm.bytebpe import WordBpe
-from chargestream.llm.words import LOWER
+from chargestream.llm.words import BLANK, LOWER, slices, text_bytes
 from chargestream.llm.workers import frugal
 from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 END = 1
-CACHED_WORDS = 700_000
+SLICE_BYTES = 1 << 21
 BLOCK_PIECES = 1000
-MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe, which may begin a token with letters
 
-
-def _stem(word: bytes) -> bytes:
-    """The word without the marks at its end, if a letter or digit stands before them."""
-    stem = word.rstrip(MARKS)
-    latin = stem[-2:-1] == b"\xc3" and stem[-1:] not in (b"\x97", b"\xb7")  # U+00C0 to U+00FF but for two signs
-    return stem if latin or stem[-1:].isalnum() else word
+LETTER, DIGIT, MARK = (np.zeros(256, bool) for _ in range(3))  # ASCII only
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+DIGIT[48:58] = True
+MARK[33:127] = ~(LETTER | DIGIT)[33:127]
+LATIN, COMBINING = 0xC3, 0xCC  # first UTF-8 bytes of U+00C0 to U+00FF, and of all marks that join such letters or ASCII
+TIMES, DIVIDED = 0x97, 0xB7  # second bytes of the two signs among them
 
 
 class Encoder:
-    """Token ids of words as little-endian bytes.
+    """Token ids of whole texts, found once for each distinct word of a slice.
 
-    Marks after a letter or digit are tokens of their own, so such words are
-    put together from their two parts, unless they hold one of the tokenizer's
-    added tokens, which may end in marks.  Words of letters that the normaliser
-    leaves alone are encoded many at once.  The first words seen are kept, which are mostly the
-    frequent ones.
+    The tokenizer must drop white space, lower-case letters, and part letters,
+    single digits and marks from each other, so a word here is a run of one of
+    them.  Words of letters that the normaliser leaves alone are encoded many
+    at once, all others by the tokenizer itself.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.letters, self.known = Tokenizer.from_str(vocabulary), WordBpe(vocabulary), {}
+        self.tokenizer, self.letters = Tokenizer.from_str(vocabulary), WordBpe(vocabulary)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        letters = [c for c in map(chr, range(256)) if c.isalpha()]
         self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        normalizer = self.tokenizer.normalizer
-        self.unchanged = {c for c in letters if normalizer and normalizer.normalize_str(c) == c}
-
-    def holds_added(self, lower: bytes) -> bool:
-        """Whether an added token, in whatever case, stands in the lower-cased text."""
-        return any(t in lower for t in self.added)
-
-    def _new(self, words: list[bytes]) -> dict[bytes, bytes]:
-        out, width = {}, np.dtype(self.dtype).itemsize
-        text = {w: w.decode() for w in words}
-        plain = [w for w, t in text.items() if self.unchanged.issuperset(t)]
-        if b"" in text:
-            plain.remove(b"")
-            out[b""] = b""
-        rest = list(text.keys() - set(plain) - out.keys())
-        for own, encode in ((plain, self.letters.encode), (rest, self._any_words)):
-            for lo in range(0, len(own), 2000):
-                part = own[lo : lo + 2000]
-                ids, ends = encode([text[w] for w in part])
-                data, start = ids.astype(self.dtype).tobytes(), 0
-                for w, end in zip(part, (ends * width).tolist(), strict=True):
-                    out[w] = data[start:end]
-                    start = end
-        return out
-
-    def _any_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [c.ids for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum([len(i) for i in ids])
-
-    def encode(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """A table that holds these words, and others, until the next call."""
-        known = self.known
-        while len(known) > CACHED_WORDS:
-            known.popitem()  # the newest
-        new = words.difference(known)
-        stems = {w: s for w in new if w[-1:] in MARKS and len(s := _stem(w)) < len(w) and not self.holds_added(w.lower())}
-        parts = (new - stems.keys()).union(stems.values(), (w[len(s) :] for w, s in stems.items()))
-        known.update(self._new(list(parts.difference(known))))
-        known.update([(w, known[s] + known[w[len(s) :]]) for w, s in stems.items()])
-        return known
+        normal = self.tokenizer.normalizer
+        same = [c for c in map(chr, [*range(128), *range(0xC0, 0x100)]) if c.isalpha() and normal and normal.normalize_str(c) == c]
+        self.plain = np.zeros(256, bool)  # bytes of those letters, and of no other character
+        self.plain[list("".join(same).encode())] = True
+
+    def _words(self, data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Where words begin, and the words.  ``first`` marks where texts begin."""
+        inside, lower = ~BLANK[data], LOWER[data]
+        letter, digit, mark = LETTER[data], DIGIT[data], MARK[data]
+        second = np.flatnonzero(data == LATIN) + 1
+        second = second[(data[second] != TIMES) & (data[second] != DIVIDED)]
+        letter[second - 1] = letter[second] = True
+        lower[second[data[second] < 0x9F]] += 32
+        # A letter followed by a combining mark may become another one, and added tokens are told by their case.
+        whole, text = [np.flatnonzero(data == COMBINING)], lower.tobytes()
+        for token in self.added:
+            at = text.find(token)
+            while at >= 0:
+                whole.append([at])
+                at = text.find(token, at + 1)
+        whole = np.concatenate(whole).astype(np.int64)
+        if len(whole):
+            run = np.cumsum(~inside)
+            kept = np.isin(run, run[whole])
+            lower[kept] = data[kept]
+            for kind in (letter, digit, mark):
+                kind[kept] = False
+        begin = first.copy()
+        begin[:1] = True
+        begin[1:] |= ~inside[:-1] | digit[1:] | digit[:-1] | (letter[:-1] & mark[1:])
+        begin[1:] |= mark[:-1] & (data[:-1] != ord("'")) & letter[1:]  # an apostrophe may begin a token with letters
+        begin = np.flatnonzero(begin & inside)
+        ends = np.append(np.cumsum(inside, dtype=np.int32)[begin] - 1, np.count_nonzero(inside)).astype(np.int32)
+        return begin, pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends), pa.py_buffer(lower[inside])])
+
+    def _codes(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``ids, starts, sizes``: the ids of distinct words, and where each word's lie."""
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[: len(words) + 1]
+        data = np.frombuffer(words.buffers()[2], np.uint8)[: offsets[-1]]
+        plain = np.logical_and.reduceat(self.plain[data], offsets[:-1])
+        some = pa.ListArray.from_arrays(pa.array([0, np.count_nonzero(plain)], pa.int32()), words.filter(pa.array(plain)).cast(pa.string()))
+        ids, ends = self.letters.encode(pc.binary_join(some, " ")[0].as_py() + " " if plain.any() else "")
+        sizes, found = np.zeros(len(words), np.int64), [ids.astype(self.dtype)]
+        sizes[plain] = np.diff(ends, prepend=0)
+        others = words.filter(pa.array(~plain)).cast(pa.string())
+        lengths = []
+        for lo in range(0, len(others), 2000):
+            own = [c.ids for c in self.tokenizer.encode_batch_fast(others.slice(lo, 2000).to_pylist(), add_special_tokens=False)]
+            lengths += map(len, own)
+            found.append(np.fromiter(chain.from_iterable(own), self.dtype))
+        sizes[~plain] = lengths
+        order = np.argsort(~plain, kind="stable")
+        starts = np.zeros(len(words), np.int64)
+        starts[order[1:]] = np.cumsum(sizes[order])[:-1]
+        return np.concatenate(found), starts, sizes
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``ids, bounds``: row i's are ``ids[bounds[i]:bounds[i + 1]]``, the last one END.  NULL counts as empty."""
+        data, offsets = text_bytes(column)
+        found, bounds, n = [np.zeros(0, self.dtype)], np.zeros(len(offsets), np.int64), 0
+        for lo, hi in slices(data, offsets, SLICE_BYTES):
+            cuts = slice(*np.searchsorted(offsets, (lo, hi), "right"))  # texts that end in this slice, or begin at its end
+            first = np.zeros(hi - lo + 1, bool)
+            first[offsets[cuts] - lo] = True
+            begin, words = self._words(data[lo:hi], first[:-1])
+            if len(begin):
+                words = words.dictionary_encode()
+                ids, starts, sizes = self._codes(words.dictionary)
+                of = words.indices.to_numpy()
+                ends = np.append(0, np.cumsum(sizes[of]))
+                found.append(ids[np.repeat(starts[of] - ends[:-1], sizes[of]) + np.arange(ends[-1])])
+                bounds[cuts] = n + ends[np.searchsorted(begin, offsets[cuts] - lo)]
+                n += int(ends[-1])
+            else:
+                bounds[cuts] = n
+        return np.insert(np.concatenate(found), bounds[1:], END), bounds + np.arange(len(bounds))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, width: int) -> DataFrame:
     """Tokenise and store: one row per piece with its ids, ``part`` and ``nth``.
 
-    The tokenizer must drop white space and lower-case letters; words between
-    blanks are then independent of each other, and most are encoded once.
     ``nth`` numbers a task's pieces of equal length.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -119,41 +151,31 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, widt
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         encoder = Encoder(vocabulary)  # freed with the task
-        dtype, end = encoder.dtype, np.array([END], encoder.dtype).tobytes()
         part, seen = TaskContext.get().partitionId(), np.zeros(width + 1, np.int64)
-        for b in batches:
-            for lo in range(0, b.num_rows, 500):
-                at, start, total, ids, nth = [], [], [], [], []
-                texts = b.column(1).slice(lo, 500).cast(pa.binary()).to_pylist()
-                lower = [(t or b"").translate(LOWER.tobytes()) for t in texts]
-                # Added tokens are told by their case, so texts that may hold one keep theirs.
-                cased = [t if encoder.holds_added(x) else x for t, x in zip(texts, lower, strict=True)]
-                words = [t.replace(b"\n", b" ").split(b" ") for t in cased]
-                codes = encoder.encode(set().union(*words))
-                for i, own in enumerate(words):
-                    data = b"".join(map(codes.__getitem__, own)) + end
-                    n = len(data) // len(end)
-                    for s in range(0, n, width):
-                        ids.append(data[s * len(end) : (s + width) * len(end)])
-                        at.append(lo + i)
-                        start.append(s)
-                        total.append(n)
-                        size = min(width, n - s)
-                        nth.append(int(seen[size]))
-                        seen[size] += 1
-                wide = [np.frombuffer(x, dtype) for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        b.column(0).take(pa.array(at)),
-                        pa.array(start, pa.int64()),
-                        pa.array([len(x) for x in wide], pa.int64()),
-                        pa.array(total, pa.int64()),
-                        pa.array([part] * len(at), pa.int32()),
-                        pa.array(nth, pa.int64()),
-                        pa.array(ids, pa.binary()),
-                    ],
-                    ["key", "start", "length", "doc_tokens", "part", "nth", "ids"],
-                )
+        for b in (b.slice(lo, 2000) for b in batches for lo in range(0, b.num_rows, 2000)):
+            ids, bounds = encoder.encode(b.column(1))
+            total = np.diff(bounds)
+            pieces = -(-total // width)
+            at = np.repeat(np.arange(b.num_rows), pieces)
+            start = (np.arange(len(at)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * width
+            length = np.minimum(width, total[at] - start)
+            nth = np.zeros(len(at), np.int64)
+            for i, size in enumerate(length.tolist()):
+                nth[i] = seen[size]
+                seen[size] += 1
+            ends = np.append(0, np.cumsum(length)) * ids.itemsize
+            yield pa.RecordBatch.from_arrays(
+                [
+                    b.column(0).take(pa.array(at)),
+                    pa.array(start),
+                    pa.array(length),
+                    pa.array(total[at]),
+                    pa.array(np.full(len(at), part, np.int32)),
+                    pa.array(nth),
+                    pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(ids)]).cast(pa.binary()),
+                ],
+                ["key", "start", "length", "doc_tokens", "part", "nth", "ids"],
+            )
 
     schema = f"key {dict(docs.dtypes)[key]}, start long, length long, doc_tokens long, part int, nth long, ids binary"
     return stored(docs.select(key, text).mapInArrow(tokenise, schema), "token-pieces")

@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from chargestream.llm import packing
@@ -15,6 +16,33 @@ DOCS += [(200, None), (201, ""), (202, " \n\t\x1c a\x85b　c  é ́x I'll 12ab,
 DOCS += [(204, "one <|endoftext|> two<|startoftext|> <|endoftext|>. x<|endoftext|>y, end."), (205, "One, <|ENDOFTEXT|> Two<|endoftext|>, <|StartOfText|>.")]
 
 
+FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def test_ids_equal_the_tokenizers(monkeypatch):
+    # Made-up texts: capitals that a combining mark joins, apostrophes and marks in all orders, signs among letters.
+    texts = [t for _, t in DOCS[-8:]] + ["J̌ T̈x É́", "a'b'll (don't',s) '','ve", "É×é÷ß 1½²2", "\x0ba\x7fb — “c”,", "x≠y≮|endoftext|>"]
+    encoder, tokenizer = packing.Encoder(open(FILE, encoding="utf-8").read()), Tokenizer.from_file(FILE)
+    for size in (3, 50, 1 << 21):
+        monkeypatch.setattr(packing, "SLICE_BYTES", size)
+        ids, bounds = encoder.encode(pa.array(texts))
+        for i, t in enumerate(texts):
+            assert ids[bounds[i] : bounds[i + 1]].tolist() == [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]
+
+
+def test_only_marks_and_digits_need_the_tokenizer_itself():
+    encoder, seen = packing.Encoder(open(FILE, encoding="utf-8").read()), []
+
+    class Counted:
+        def encode_batch_fast(self, words, **how):
+            seen.extend(words)
+            return tokenizer.encode_batch_fast(words, **how)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counted()
+    encoder.encode(pa.array([f'("École{a}{b}", {a}x-{b}é. {i}km' for i, (a, b) in enumerate(zip("abcdefgh" * 50, "stuvwxyzä" * 45, strict=False))]))
+    assert len(seen) == len(set(seen)) < 20
+
+
 def test_histogram_is_covered_exactly():
     rng = np.random.default_rng(0)
     for width, scale in ((2048, 10**8), (2048, 3), (64, 50), (1, 5)):
