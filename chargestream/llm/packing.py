@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 
 from chargestream.llm.bytebpe import WordBpe
 from chargestream.llm.words import BLANK, LOWER, slices, text_bytes
-from chargestream.llm.workers import frugal
+from chargestream.llm.workers import frugal, give_back, small_batches
 from chargestream.scratch import stored
 from chargestream.sources import read_table
 
 END = 1
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 BLOCK_PIECES = 1000
 
 LETTER, DIGIT, MARK = (np.zeros(256, bool) for _ in range(3))  # ASCII only
@@ -151,6 +151,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, widt
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         encoder = Encoder(vocabulary)  # freed with the task
+        give_back()  # what building it took
         part, seen = TaskContext.get().partitionId(), np.zeros(width + 1, np.int64)
         for b in (b.slice(lo, 2000) for b in batches for lo in range(0, b.num_rows, 2000)):
             ids, bounds = encoder.encode(b.column(1))
@@ -178,7 +179,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, widt
             )
 
     schema = f"key {dict(docs.dtypes)[key]}, start long, length long, doc_tokens long, part int, nth long, ids binary"
-    return stored(docs.select(key, text).mapInArrow(tokenise, schema), "token-pieces")
+    with small_batches(docs.sparkSession):
+        return stored(docs.select(key, text).mapInArrow(tokenise, schema), "token-pieces")
 
 
 def pack_histogram(counts: dict[int, int], width: int) -> np.ndarray:
