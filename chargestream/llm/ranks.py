@@ -21,14 +21,14 @@ def running_total(rows: DataFrame, group: str, key: Column, size: Column, name:
     with equal keys take any order among themselves.  With ``size`` 1 the
     column is a gapless position from 0.  A NULL group is a group.
     """
-    rows = rows.withColumns({"_hash": F.xxhash64(key, F.lit("order")), "_size": size.cast("long")})
-    rows = rows.withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS)).cast("int"))
-    totals = rows.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_of")).agg(F.sum("_size").alias("_total"))
-    before = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("_group", "_of", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy(group, "_bucket").orderBy("_hash", key).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({"_key": key, "_size": size.cast("long"), "_hash": F.xxhash64(key, F.lit("order"))})
+    # Window and join share this one key, so whole rows move once.  Structs are equal where both hold NULL.
+    bucket = F.pmod("_hash", F.lit(BUCKETS)).cast("int")
+    rows = rows.withColumn("_bucket", F.struct(F.col(group).alias("group"), bucket.alias("number")))
+    totals = rows.groupBy("_bucket").agg(F.sum("_size").alias("_total"))
+    before = Window.partitionBy("_bucket.group").orderBy("_bucket.number").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select("_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
+    inside = Window.partitionBy("_bucket").orderBy("_hash", "_key").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inside", F.coalesce(F.sum("_size").over(inside), F.lit(0)))
-    joined = rows.join(bases, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_of")))
-    return joined.withColumn(name, F.col("_base") + F.col("_inside")).drop(
-        "_hash", "_size", "_bucket", "_group", "_of", "_base", "_inside"
-    )
+    joined = rows.join(bases, "_bucket").withColumn(name, F.col("_base") + F.col("_inside"))
+    return joined.drop("_key", "_size", "_hash", "_bucket", "_base", "_inside")

@@ -52,6 +52,19 @@ def test_mixed_documents_are_whole(spark):
     assert all(text[r.doc_id] == r.text for r in rows)
 
 
+def test_texts_move_once_into_order_and_once_to_their_shard(spark, tmp_path, capsys):
+    spark.createDataFrame(DOCS, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large to broadcast
+    try:
+        mixing.mixed_documents(docs).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    text = f"_{docs.columns.index('text')}#"  # the mix numbers the columns
+    assert len([columns for columns in moved if text in columns]) == 2
+
+
 def test_targets_share_out_what_full_sources_leave():
     assert mixing.targets([10, 1000, 100], [3, 1, 2], 1.5, 2).tolist() == [20, 1445, 200]
     assert mixing.targets([0, 0], [3, 1], 1.5, 2).tolist() == [0, 0]
